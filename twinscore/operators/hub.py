@@ -112,12 +112,18 @@ def attach_segment(df: DataFrame, text_col: str, thresholds: DataFrame) -> DataF
             .drop("_seg_key", "_known"))
 
 
-def build_alert_hub(events: DataFrame, thresholds: DataFrame) -> DataFrame:
+ROUNDED_COLUMNS = ["a_raw_x1000_rounded", "a_mt_x1000_rounded",
+                   "b_raw_x1000_rounded", "b_mt_x1000_rounded"]
+
+
+def build_alert_hub(events: DataFrame, thresholds: DataFrame,
+                    extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """One row per scored event (repeats kept) with alerts, overlap flags and margins.
 
     A side alerts when its raw score reaches the raw threshold or its mt score
     reaches the mt threshold; a comparison with a null is false, so OTHER rows
-    (no thresholds) never alert.
+    (no thresholds) never alert.  ``extra`` names source columns to carry along
+    unchanged (for example the pre-rounded scores).
     """
     base = attach_segment(events, "customer_portfolio_channel", thresholds)
     ts = C.event_time("event_received_at")
@@ -149,6 +155,7 @@ def build_alert_hub(events: DataFrame, thresholds: DataFrame) -> DataFrame:
         (a_mt - th_mt).alias("a_mt_margin"),
         (b_raw - th_raw).alias("b_raw_margin"),
         (b_mt - th_mt).alias("b_mt_margin"),
+        *extra,
     )
 
 

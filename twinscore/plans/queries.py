@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinscore.operators import diagnostics as D
+from twinscore.operators import examples as E
 from twinscore.operators import hub as H
 from twinscore.operators import overlap as O
+from twinscore.operators import parity as P
+from twinscore.operators import txn_grain as T
 from twinscore.sources.tables import read_table
 
 
@@ -87,3 +91,166 @@ def fraud_one_sided_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def match_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.match_hours(hourly_distribution(spark, base_dir))
+
+
+def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert hub rows that also carry the pre-rounded scores and the raw fraud flag."""
+    return H.build_alert_hub(read_table(spark, base_dir, "scored_events"),
+                             read_table(spark, base_dir, "segment_thresholds"),
+                             extra=P.PARITY_SOURCE_COLUMNS)
+
+
+def parity_overall_all_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_overall_all_rows(score_rows(spark, base_dir))
+
+
+def parity_overall_exact_rounded(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_overall_exact_rounded(score_rows(spark, base_dir))
+
+
+def parity_overall_whole(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_overall_whole(score_rows(spark, base_dir))
+
+
+def parity_overall_tolerance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_overall_tolerance(score_rows(spark, base_dir))
+
+
+def parity_overall_nonzero(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_overall_nonzero(score_rows(spark, base_dir))
+
+
+def parity_zero_sanity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_zero_sanity(score_rows(spark, base_dir))
+
+
+def null_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.null_audit(score_rows(spark, base_dir))
+
+
+def parity_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_by_segment(score_rows(spark, base_dir))
+
+
+def parity_by_segment_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_by_segment_bucket(score_rows(spark, base_dir))
+
+
+def parity_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_by_hour(score_rows(spark, base_dir))
+
+
+def parity_by_hour_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_by_hour_alerts(score_rows(spark, base_dir))
+
+
+def parity_fraud_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_fraud_only(score_rows(spark, base_dir))
+
+
+def parity_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_by_day(score_rows(spark, base_dir))
+
+
+def parity_by_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_by_decision(score_rows(spark, base_dir))
+
+
+def diff_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.diff_bands(score_rows(spark, base_dir))
+
+
+def diff_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.diff_histogram(score_rows(spark, base_dir))
+
+
+def parity_segment_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_segment_gap(score_rows(spark, base_dir))
+
+
+def parity_segment_gap_nonzero(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_segment_gap_nonzero(score_rows(spark, base_dir))
+
+
+def mismatch_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.mismatch_by_hour(score_rows(spark, base_dir))
+
+
+def parity_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_in_window(score_rows(spark, base_dir))
+
+
+def diagnostics_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.diagnostics_mismatch(alert_hub(spark, base_dir))
+
+
+def margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.margin_quantiles(alert_hub(spark, base_dir))
+
+
+def margin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.margin_summary(alert_hub(spark, base_dir))
+
+
+def near_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.near_threshold(alert_hub(spark, base_dir))
+
+
+def diagnostics_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.diagnostics_rank(alert_hub(spark, base_dir))
+
+
+def match_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.match_examples(alert_hub(spark, base_dir))
+
+
+def worst_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.worst_mismatches(alert_hub(spark, base_dir))
+
+
+def latest_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.latest_mismatches(score_rows(spark, base_dir))
+
+
+def top_n_per_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.top_n_per_segment(alert_hub(spark, base_dir))
+
+
+def both_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.both_examples(alert_hub(spark, base_dir))
+
+
+def one_sided_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.one_sided_examples(alert_hub(spark, base_dir))
+
+
+def fraud_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.fraud_examples(alert_hub(spark, base_dir))
+
+
+def worst_deficit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.worst_deficit(alert_hub(spark, base_dir))
+
+
+def segment_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.segment_examples(alert_hub(spark, base_dir))
+
+
+def parity_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.parity_snapshot(alert_hub(spark, base_dir))
+
+
+def channel_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.channel_snapshot(alert_hub(spark, base_dir))
+
+
+def hourly_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.hourly_matrix(alert_hub(spark, base_dir))
+
+
+def time_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.time_slice(alert_hub(spark, base_dir))
+
+
+def fraud_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.fraud_metrics(alert_hub(spark, base_dir))

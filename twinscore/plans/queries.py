@@ -10,13 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinscore.operators import allocation as A
 from twinscore.operators import diagnostics as D
 from twinscore.operators import examples as E
 from twinscore.operators import hub as H
+from twinscore.operators import jobs as J
+from twinscore.operators import measurements as M
 from twinscore.operators import overlap as O
 from twinscore.operators import parity as P
+from twinscore.operators import tables as X
+from twinscore.operators import two_table as W
 from twinscore.operators import txn_grain as T
-from twinscore.sources.tables import read_table
+from twinscore.sources.schemas import SCORED_EVENTS
+from twinscore.sources.tables import (declared_schema_matches, read_optional_table, read_required_table,
+                                      read_table, table_path)
 
 
 def alert_hub(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,3 +261,116 @@ def time_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fraud_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.fraud_metrics(alert_hub(spark, base_dir))
+
+
+# ---- two feeds ------------------------------------------------------------------------------
+
+
+def conformed_sides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate and live feeds with fraud tags in one canonical shape (live feed required)."""
+    return H.conform_side_tables(read_required_table(spark, base_dir, "live_scores"),
+                                 read_table(spark, base_dir, "segment_thresholds"),
+                                 candidate=read_optional_table(spark, base_dir, "candidate_scores"),
+                                 tags=read_optional_table(spark, base_dir, "fraud_tags"))
+
+
+def two_table_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.two_table_overlap(conformed_sides(spark, base_dir))
+
+
+def two_table_fraud_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.two_table_fraud_overlap(conformed_sides(spark, base_dir))
+
+
+def overlap_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.overlap_by_hour(conformed_sides(spark, base_dir))
+
+
+def mismatch_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.mismatch_features(alert_hub(spark, base_dir), read_table(spark, base_dir, "txn_features"))
+
+
+# ---- measurements ---------------------------------------------------------------------------
+
+
+def packed_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.read_packed_measurements(read_table(spark, base_dir, "measurement_lines"))
+
+
+def impute_group_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.impute_group_mean(packed_measurements(spark, base_dir))
+
+
+def describe_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.describe_full(impute_group_mean(spark, base_dir))
+
+
+def describe_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.describe_quartiles(impute_group_mean(spark, base_dir))
+
+
+def compare_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = impute_group_mean(spark, base_dir)
+    return M.compare_stats(M.describe_full(rows), M.describe_quartiles(rows))
+
+
+def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.duplicate_rows(packed_measurements(spark, base_dir))
+
+
+# ---- allocation -----------------------------------------------------------------------------
+
+
+def _pools(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "pools"), read_table(spark, base_dir, "claimants")
+
+
+def dominant_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.dominant_share(*_pools(spark, base_dir))
+
+
+def fair_allocate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.fair_allocate(*_pools(spark, base_dir))
+
+
+def rotate_allocate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.rotate_allocate(*_pools(spark, base_dir))
+
+
+def allocation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    pools, claimants = _pools(spark, base_dir)
+    return A.allocation_summary(A.fair_allocate(pools, claimants), A.rotate_allocate(pools, claimants))
+
+
+def share_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.share_timeline(*_pools(spark, base_dir))
+
+
+# ---- jobs and tables ------------------------------------------------------------------------
+
+
+def route_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.route_jobs(read_table(spark, base_dir, "job_requests"))
+
+
+def eta_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.eta_buckets(read_table(spark, base_dir, "job_runs"), read_table(spark, base_dir, "job_requests"))
+
+
+def preflight_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = table_path(base_dir, "scored_events")
+    ok = declared_schema_matches(spark, path, SCORED_EVENTS)
+    return J.preflight_profile(spark, read_table(spark, base_dir, "scored_events"), ok)
+
+
+def substring_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    return X.substring_position(read_table(spark, base_dir, "documents"), "data")
+
+
+def matmul(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = X.sparse_entries(read_table(spark, base_dir, "lineitem"))
+    return X.matmul(a, a)
+
+
+def rank_sort(spark: SparkSession, base_dir: str) -> DataFrame:
+    return X.rank_sort(read_table(spark, base_dir, "scored_events"), "b_raw_x1000")

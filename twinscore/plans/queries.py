@@ -21,6 +21,7 @@ from twinscore.operators import parity as P
 from twinscore.operators import tables as X
 from twinscore.operators import two_table as W
 from twinscore.operators import txn_grain as T
+from twinscore.plans import runs as R
 from twinscore.sources.schemas import SCORED_EVENTS
 from twinscore.sources.tables import (declared_schema_matches, read_optional_table, read_required_table,
                                       read_table, table_path)
@@ -374,3 +375,22 @@ def matmul(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rank_sort(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.rank_sort(read_table(spark, base_dir, "scored_events"), "b_raw_x1000")
+
+
+# ---- report runs (write their tables under the session's shared folder) ----------------------
+
+
+def portfolio_summary_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.run_in_shared_dir(R.portfolio_summary_run, spark, base_dir)
+
+
+def two_table_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.run_in_shared_dir(R.two_table_overlap_report, spark, base_dir)
+
+
+def single_table_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.run_in_shared_dir(R.single_table_overlap_report, spark, base_dir)
+
+
+def measurement_cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.run_in_shared_dir(R.measurement_cleaning_report, spark, base_dir)

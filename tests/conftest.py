@@ -37,9 +37,10 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sf_dir() -> str:
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_dir(request) -> str:
+    """Each table-level test runs on the sf0.01 tables and on the odd copy (nulls, repeats)."""
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="session")

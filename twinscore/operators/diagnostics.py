@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinscore.functions import columns as C
-from twinscore.operators.positions import exact_quantiles
+from twinscore.operators.positions import checkpoint_shared, exact_quantiles
 
 QUANTILES = {"p10": 1 / 11, "p50": 5 / 11, "p90": 9 / 11}
 ACCURACY = 10_000
@@ -120,15 +120,17 @@ def near_threshold(hub: DataFrame, band: float = 5.0) -> DataFrame:
 def diagnostics_rank(hub: DataFrame) -> DataFrame:
     """Segments ranked by the summed exact 9/11-quantile deficit of both one-sided classes."""
     one_sided = hub.filter((F.col("a_only_alert") == 1) | (F.col("b_only_alert") == 1))
-    rows = one_sided.select(
+    # The one-sided rows are a small share of the hub; materialise them once so the
+    # quantiles and the segment list below do not each rescan the input.
+    rows = checkpoint_shared(one_sided.select(
         "segment",
         F.when(F.col("a_only_alert") == 1, F.lit("A_ONLY")).otherwise(F.lit("B_ONLY")).alias("cls"),
-        F.when(F.col("a_only_alert") == 1, deficit("b")).otherwise(deficit("a")).alias("deficit"))
+        F.when(F.col("a_only_alert") == 1, deficit("b")).otherwise(deficit("a")).alias("deficit")))
     q = exact_quantiles(rows, ["segment", "cls"], "deficit", {"p90": QUANTILES["p90"]})
     per_seg = q.groupBy("segment").agg(
         F.max(F.when(F.col("cls") == "A_ONLY", F.col("p90"))).alias("a_only_deficit_p90"),
         F.max(F.when(F.col("cls") == "B_ONLY", F.col("p90"))).alias("b_only_deficit_p90"))
-    segments = one_sided.select("segment").distinct()
+    segments = rows.select("segment").distinct()
     table = segments.join(per_seg, "segment", "left").withColumn(
         "total", F.coalesce(F.col("a_only_deficit_p90"), F.lit(0.0))
         + F.coalesce(F.col("b_only_deficit_p90"), F.lit(0.0)))

@@ -31,7 +31,8 @@ from twinscore.session import shared_dir
 PART_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint_shared(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` to the shared checkpoint folder and continue from that copy."""
     shared_dir(df.sparkSession, "positions")
     return df.checkpoint(eager=True)
 
@@ -51,7 +52,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     tagged = (df.orderBy(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), PART_SHIFT)))
-    tagged = _checkpoint(tagged)
+    tagged = checkpoint_shared(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):

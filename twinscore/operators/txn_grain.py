@@ -5,7 +5,7 @@
 over the cluster, then aggregates per segment.  The hour reports aggregate the
 rows directly.  ``hourly_matrix`` zero-fills missing hours by generating the
 24 hours for each segment present in the (already small) aggregate and
-left-joining the counts onto that spine: no cross join, no second scan.
+looking the counts up in a per-segment hour map: no cross join, no second scan.
 """
 
 from __future__ import annotations
@@ -75,17 +75,23 @@ def _with_jaccard(df: DataFrame) -> DataFrame:
 
 
 def hourly_matrix(hub: DataFrame) -> DataFrame:
-    """Every segment (with a timed row) x every UTC hour 0-23, zero-filled."""
+    """Every segment (with a timed row) x every UTC hour 0-23, zero-filled.
+
+    The counts (at most 24 rows per segment) are folded into one hour -> counts
+    map per segment and expanded over the 24 hours, so the zero-filled matrix
+    comes from the aggregate itself: one scan, no join.
+    """
     timed = hub.filter(F.col("event_ts").isNotNull())
     counts = _slice_metrics(timed, [F.col("segment"), C.utc_hour("event_ts").alias("hour_utc")])
-    spine = (counts.select("segment").distinct()
-             .withColumn("hour_utc", F.explode(F.sequence(F.lit(0), F.lit(23)))))
-    full = spine.join(counts, ["segment", "hour_utc"], "left")
+    metrics = [c for c in counts.columns if c not in ("segment", "hour_utc")]
+    per_seg = counts.groupBy("segment").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour_utc", F.struct(*metrics)))).alias("_m"))
+    full = (per_seg.select("segment", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_utc"), "_m")
+            .select("segment", "hour_utc", F.try_element_at(F.col("_m"), F.col("hour_utc")).alias("_v")))
     zero_long = ["rows", "a_alerts", "b_alerts", "both_cnt", "a_fraud_alerts", "b_fraud_alerts"]
-    for c in zero_long:
-        full = full.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-    for c in ["a_fraud_value", "b_fraud_value"]:
-        full = full.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast(MONEY))
+    cols = [F.coalesce(F.col(f"_v.{c}"), F.lit(0)).cast("long").alias(c) for c in zero_long]
+    cols += [F.coalesce(F.col(f"_v.{c}"), F.lit(0)).cast(MONEY).alias(c) for c in ["a_fraud_value", "b_fraud_value"]]
+    full = full.select("segment", "hour_utc", *cols)
     return _with_jaccard(full).select("segment", F.col("hour_utc").cast("int"), *SLICE_COLUMNS)
 
 

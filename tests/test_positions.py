@@ -57,3 +57,13 @@ def test_exact_quantiles_match_python(spark):
             assert got[g][name] == _ceil_rank(vals, p)
         assert math.isclose(interp[g]["q25"], _interpolated(vals, 0.25), abs_tol=1e-9)
         assert math.isclose(interp[g]["q75"], _interpolated(vals, 0.75), abs_tol=1e-9)
+
+
+def test_ranks_are_exact_when_p_times_n_is_whole(spark):
+    from fractions import Fraction
+
+    from twinscore.operators.positions import approx_fractions
+    df = spark.range(1, 78).select(F.lit("g").alias("g"), F.col("id").cast("double").alias("v"))
+    exact = exact_quantiles(df, ["g"], "v", {"p90": Fraction(9, 11)}).collect()[0]["p90"]
+    approx = df.agg(F.percentile_approx("v", approx_fractions([Fraction(9, 11)]), 10_000)).collect()[0][0]
+    assert exact == 63.0 and approx == [63.0]

@@ -14,13 +14,15 @@ and partial aggregation before the shuffle, rank error 1/ACCURACY of n);
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinscore.functions import columns as C
-from twinscore.operators.positions import checkpoint_shared, exact_quantiles
+from twinscore.operators.positions import approx_fractions, checkpoint_shared, exact_quantiles
 
-QUANTILES = {"p10": 1 / 11, "p50": 5 / 11, "p90": 9 / 11}
+QUANTILES = {"p10": Fraction(1, 11), "p50": Fraction(5, 11), "p90": Fraction(9, 11)}
 ACCURACY = 10_000
 CLASSES = (("A_ONLY", "a", "b"), ("B_ONLY", "b", "a"))
 
@@ -44,7 +46,7 @@ def _in_class(cls: str) -> Column:
 
 
 def _approx(x: Column) -> Column:
-    return F.percentile_approx(x, list(QUANTILES.values()), ACCURACY)
+    return F.percentile_approx(x, approx_fractions(QUANTILES.values()), ACCURACY)
 
 
 def _stack_classes(wide: DataFrame, keys: list[str], label: str, names: list[str],

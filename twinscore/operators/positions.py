@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ from twinscore.session import shared_dir
 
 PART_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
+# ceil(p * n) in floating point can land one rank high when p * n is a whole
+# number (9/11 * 77 evaluates to 63.000...01).  Sketch-based quantiles get p
+# lowered by this much, which moves no rank that is not a whole number.
+APPROX_NUDGE = 1e-12
+
+
+def approx_fractions(fractions) -> list[float]:
+    """Fractions for ``percentile_approx`` so that its rank ceil(p * n) is taken exactly."""
+    return [max(0.0, float(p) - APPROX_NUDGE) for p in fractions]
+
 
 def checkpoint_shared(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and continue from that copy."""
@@ -86,16 +97,21 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                                          F.count(F.lit(1)).alias("_n"))
     wanted_parts = []
     for name, p in fractions.items():
+        # Exact rational arithmetic: p = num / den, ranks from integer division.
+        frac = Fraction(p).limit_denominator(1_000_000)
+        num, den = F.lit(frac.numerator).cast("long"), F.lit(frac.denominator).cast("long")
         if interpolate:
-            at = F.lit(p) * (F.col("_n") - F.lit(1))
-            lo = F.floor(at).cast("long")
+            scaled = num * (F.col("_n") - F.lit(1))
+            lo = F.floor(scaled / den).cast("long")
+            w = (scaled - lo * den).cast("double") / den.cast("double")
             wanted_parts.append(bounds.select(*groups, F.lit(name).alias("_q"),
                                               (F.col("_first") + lo).alias("_lo"),
                                               (F.col("_first") + F.least(lo + F.lit(1), F.col("_n") - F.lit(1)))
                                               .alias("_hi"),
-                                              (at - lo).alias("_w")))
+                                              w.alias("_w")))
         else:
-            rank = F.greatest(F.ceil(F.lit(p) * F.col("_n")).cast("long"), F.lit(1).cast("long"))
+            ceil_rank = F.floor((num * F.col("_n") + den - F.lit(1)) / den).cast("long")
+            rank = F.greatest(ceil_rank, F.lit(1).cast("long"))
             wanted_parts.append(bounds.select(*groups, F.lit(name).alias("_q"),
                                               (F.col("_first") + rank - F.lit(1)).alias("_lo"),
                                               (F.col("_first") + rank - F.lit(1)).alias("_hi"),
@@ -118,6 +134,6 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     return long_form.groupBy(*groups).pivot("_q", list(fractions)).agg(F.first("_val"))
 
 
-def ceil_rank(p: float, n: int) -> int:
-    """Rank ceil(p * n), at least 1 (the definition used by the quantile reports)."""
-    return max(1, math.ceil(p * n))
+def ceil_rank(p: Fraction | float, n: int) -> int:
+    """Rank ceil(p * n), at least 1, in exact arithmetic."""
+    return max(1, math.ceil(Fraction(p).limit_denominator(1_000_000) * n))

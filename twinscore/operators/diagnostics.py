@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinscore.functions import columns as C
+from twinscore.operators.hub import with_hub
 from twinscore.operators.positions import approx_fractions, checkpoint_shared, exact_quantiles
 
 QUANTILES = {"p10": Fraction(1, 11), "p50": Fraction(5, 11), "p90": Fraction(9, 11)}
@@ -140,3 +141,79 @@ def diagnostics_rank(hub: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("segment").asc()))
     return table.select(rank.cast("int").alias("rank"), "segment", "a_only_deficit_p90",
                         "b_only_deficit_p90", "total")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# Quantiles as the value of rank ceil(k * n / 11) among the sorted non-null values,
+# in integer arithmetic.
+
+def _sg(x: str, y: str) -> str:
+    return f"(case when {x} is null or {y} is null then null else greatest({x}, {y}) end)"
+
+
+def _q(table: str, keys: list[str], col: str, k: int, outer: str) -> str:
+    match = " and ".join(f"q.{c} is not distinct from {outer}.{c}" for c in keys)
+    return (f"(select q.{col} from (select *, row_number() over (partition by {', '.join(keys)} order by {col}) as rn,"
+            f" count(*) over (partition by {', '.join(keys)}) as n from {table} where {col} is not null) q"
+            f" where {match} and q.rn = greatest(1, ({k} * q.n + 10) // 11))")
+
+
+_ONE_SIDED_SQL = f"""
+, r as (select segment, case when a_only_alert = 1 then 'A_ONLY' else 'B_ONLY' end as cls,
+               case when a_only_alert = 1 then {_sg('a_raw_margin', 'a_mt_margin')}
+                    else {_sg('b_raw_margin', 'b_mt_margin')} end as above,
+               case when a_only_alert = 1 then {_sg('-b_raw_margin', '-b_mt_margin')}
+                    else {_sg('-a_raw_margin', '-a_mt_margin')} end as deficit
+        from hub where a_only_alert = 1 or b_only_alert = 1)"""
+
+DIAGNOSTICS_MISMATCH_SQL = with_hub(_ONE_SIDED_SQL + f"""
+, c as (select segment, cls, count(*)::bigint as rows from r group by 1, 2)
+select c.segment, c.cls, c.rows,
+       {_q('r', ['segment', 'cls'], 'above', 1, 'c')} as above_p10,
+       {_q('r', ['segment', 'cls'], 'above', 5, 'c')} as above_p50,
+       {_q('r', ['segment', 'cls'], 'above', 9, 'c')} as above_p90,
+       {_q('r', ['segment', 'cls'], 'deficit', 1, 'c')} as deficit_p10,
+       {_q('r', ['segment', 'cls'], 'deficit', 5, 'c')} as deficit_p50,
+       {_q('r', ['segment', 'cls'], 'deficit', 9, 'c')} as deficit_p90
+from c""")
+
+MARGIN_QUANTILES_SQL = with_hub("""
+, m as (select segment, 'A' as side, greatest(a_raw_margin, a_mt_margin) as margin from hub where a_alert = 1
+        union all
+        select segment, 'B', greatest(b_raw_margin, b_mt_margin) from hub where b_alert = 1),
+  c as (select segment, side, count(*)::bigint as rows from m group by 1, 2)
+""" + f"""select c.segment, c.side, c.rows,
+       {_q('m', ['segment', 'side'], 'margin', 1, 'c')} as margin_p10,
+       {_q('m', ['segment', 'side'], 'margin', 5, 'c')} as margin_p50,
+       {_q('m', ['segment', 'side'], 'margin', 9, 'c')} as margin_p90
+from c""")
+
+MARGIN_SUMMARY_SQL = with_hub("""
+, m as (select segment, case when a_only_alert = 1 then 'A_ONLY' else 'B_ONLY' end as cls,
+               case when a_only_alert = 1 then greatest(a_raw_margin, a_mt_margin)
+                    else greatest(b_raw_margin, b_mt_margin) end as margin
+        from hub where a_only_alert = 1 or b_only_alert = 1)
+select segment, cls, count(*)::bigint as rows, count(margin)::bigint as with_margin, avg(margin) as mean_margin,
+       min(margin) as min_margin, max(margin) as max_margin
+from m group by 1, 2""")
+
+NEAR_THRESHOLD_SQL = with_hub("""
+, m as (select segment, case when a_only_alert = 1 then 'A_ONLY' else 'B_ONLY' end as cls,
+               case when a_only_alert = 1 then abs(b_raw_margin) <= 5 and abs(b_mt_margin) <= 5
+                    else abs(a_raw_margin) <= 5 and abs(a_mt_margin) <= 5 end as near
+        from hub where a_only_alert = 1 or b_only_alert = 1)
+select segment, cls, count(*)::bigint as rows, count(*) filter (where near)::bigint as near_rows,
+       count(*) filter (where near)::double / count(*) as near_share
+from m group by 1, 2""")
+
+DIAGNOSTICS_RANK_SQL = with_hub(_ONE_SIDED_SQL + f"""
+, s as (select distinct segment from r),
+  t as (select s.segment,
+               {_q('(select * from r where cls = \'A_ONLY\')', ['segment'], 'deficit', 9, 's')} as a_only_deficit_p90,
+               {_q('(select * from r where cls = \'B_ONLY\')', ['segment'], 'deficit', 9, 's')} as b_only_deficit_p90
+        from s)
+select cast(row_number() over (order by coalesce(a_only_deficit_p90, 0) + coalesce(b_only_deficit_p90, 0) desc,
+                               segment) as integer) as rank,
+       segment, a_only_deficit_p90, b_only_deficit_p90,
+       coalesce(a_only_deficit_p90, 0) + coalesce(b_only_deficit_p90, 0) as total
+from t""")

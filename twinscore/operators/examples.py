@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from twinscore.functions import columns as C
 from twinscore.operators.diagnostics import above, deficit
+from twinscore.operators.hub import with_hub
 from twinscore.operators.overlap import any_alert, overlap_class
 from twinscore.operators.ranking import tie_breakers, top_n
 
@@ -166,3 +167,86 @@ def parity_snapshot(hub: DataFrame, n: int = 5000) -> DataFrame:
     rows = _gaps(hub.select(*ROW_COLUMNS, "decision", "amount")).withColumn("status", status)
     ranked = _ranked(rows, n, [F.col("gap").desc()], cols)
     return ranked.select("rank", *cols)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# The same extracts as ranked SQL over the hub, with the same total tie order.
+
+def _ties_sql(cols: list[str]) -> str:
+    rest = [c for c in cols if c not in FIRST_TIES]
+    return ", ".join(f"{c} asc nulls first" for c in FIRST_TIES + rest)
+
+
+def _strict_greatest_sql(x: str, y: str) -> str:
+    return f"(case when {x} is null or {y} is null then null else greatest({x}, {y}) end)"
+
+
+def _ranked_sql(source: str, measure: str, out_cols: list[str], n: int, partition: str = "",
+                lead: list[str] = ()) -> str:
+    over = (f"partition by {partition} " if partition else "") + f"order by {measure}, {_ties_sql(out_cols)}"
+    cols = ", ".join(list(lead) + ["rank"] + [c for c in out_cols if c not in lead])
+    return f"""
+, src as ({source})
+select {cols} from (select *, cast(row_number() over ({over}) as integer) as rank from src) where rank <= {n}"""
+
+
+_ROWS = ", ".join(ROW_COLUMNS)
+_GAPS = "abs(a_raw - b_raw) as raw_gap, abs(a_mt - b_mt) as mt_gap"
+_GAP = "greatest(coalesce(abs(a_raw - b_raw), 0), coalesce(abs(a_mt - b_mt), 0))"
+_ABOVE_A = _strict_greatest_sql("a_raw_margin", "a_mt_margin")
+_ABOVE_B = _strict_greatest_sql("b_raw_margin", "b_mt_margin")
+_DEFICIT_A = _strict_greatest_sql("-a_raw_margin", "-a_mt_margin")
+_DEFICIT_B = _strict_greatest_sql("-b_raw_margin", "-b_mt_margin")
+_CLS = "case when a_only_alert = 1 then 'A_ONLY' else 'B_ONLY' end"
+
+MATCH_EXAMPLES_SQL = with_hub(_ranked_sql(f"select {_ROWS} from hub where a_raw = b_raw",
+                                          "event_ts desc nulls last", ROW_COLUMNS, 20))
+
+WORST_MISMATCHES_SQL = with_hub(_ranked_sql(
+    f"select {_ROWS}, {_GAPS}, {_GAP} as gap from hub where {_GAP} > 0",
+    "gap desc", ROW_COLUMNS + ["raw_gap", "mt_gap", "gap"], 20))
+
+LATEST_MISMATCHES_SQL = with_hub(_ranked_sql(
+    f"""select {_ROWS}, a_raw - b_raw as raw_diff, a_mt - b_mt as mt_diff,
+           concat_ws(' ', case when a_raw <> b_raw then 'RAW' end, case when a_mt <> b_mt then 'MT' end,
+                     case when a_raw_x1000_rounded <> b_raw_x1000_rounded then 'RAW_ROUNDED' end,
+                     case when a_mt_x1000_rounded <> b_mt_x1000_rounded then 'MT_ROUNDED' end) as reason
+        from hub where a_raw <> b_raw or a_mt <> b_mt or a_raw_x1000_rounded <> b_raw_x1000_rounded
+                    or a_mt_x1000_rounded <> b_mt_x1000_rounded""",
+    "event_ts desc nulls last", ROW_COLUMNS + ["raw_diff", "mt_diff", "reason"], 20))
+
+TOP_N_PER_SEGMENT_SQL = with_hub(_ranked_sql(
+    f"""select 'exact_match' as kind, {_ROWS}, cast(null as double) as g from hub where a_raw = b_raw
+        union all select 'exact_mismatch', {_ROWS}, abs(a_raw - b_raw) from hub where a_raw is distinct from b_raw
+        union all select 'whole_match', {_ROWS}, null from hub where round(a_raw) = round(b_raw)
+        union all select 'whole_mismatch', {_ROWS}, abs(a_raw - b_raw) from hub where round(a_raw) <> round(b_raw)""",
+    "g desc nulls last, event_ts desc nulls last", ["kind"] + ROW_COLUMNS, 5, "segment, kind", ["kind"]))
+
+ONE_SIDED_EXAMPLES_SQL = with_hub(_ranked_sql(
+    f"""select * from (select {_CLS} as cls, case when a_only_alert = 1 then {_ABOVE_A} else {_ABOVE_B} end as above,
+                       {_ROWS} from hub where a_only_alert = 1 or b_only_alert = 1) where above is not null""",
+    "above desc", ["cls", "above"] + ROW_COLUMNS, 20, "cls", ["cls", "above"]))
+
+FRAUD_EXAMPLES_SQL = with_hub(_ranked_sql(
+    f"""select * from (select {_CLS} as cls, case when a_only_alert = 1 then {_ABOVE_A} else {_ABOVE_B} end as above,
+                       amount, {_ROWS} from hub where (a_only_alert = 1 or b_only_alert = 1) and fraud = 1)
+        where above is not null""",
+    "above desc", ["cls", "above", "amount"] + ROW_COLUMNS, 20, "cls", ["cls", "above", "amount"]))
+
+WORST_DEFICIT_SQL = with_hub(_ranked_sql(
+    f"""select * from (select {_CLS} as cls,
+                       case when a_only_alert = 1 then {_DEFICIT_B} else {_DEFICIT_A} end as deficit,
+                       {_ROWS} from hub where a_only_alert = 1 or b_only_alert = 1) where deficit is not null""",
+    "deficit desc", ["cls", "deficit"] + ROW_COLUMNS, 20, "cls", ["cls", "deficit"]))
+
+SEGMENT_EXAMPLES_SQL = with_hub(_ranked_sql(
+    f"""select case when both_alert = 1 then 'BOTH' when a_only_alert = 1 then 'A_ONLY' else 'B_ONLY' end as cls,
+               {_ROWS} from hub where segment = 'RETAIL ONLINE' and (a_alert = 1 or b_alert = 1)""",
+    "case cls when 'BOTH' then 1 when 'A_ONLY' then 2 else 3 end, event_ts desc nulls last",
+    ["cls"] + ROW_COLUMNS, 50, "", ["cls"]))
+
+PARITY_SNAPSHOT_SQL = with_hub(_ranked_sql(
+    f"""select {_ROWS}, {_GAPS},
+               case when a_raw = b_raw and a_mt = b_mt then 'MATCH' else 'MISMATCH' end as status,
+               decision, amount, {_GAP} as gap from hub""",
+    "gap desc", ROW_COLUMNS + ["raw_gap", "mt_gap", "status", "decision", "amount"], 5000))

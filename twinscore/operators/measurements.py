@@ -150,3 +150,35 @@ def duplicate_rows(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
     """Every second and later copy of a row repeating another in all ``cols`` (null equals null)."""
     counts = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
     return counts.select(*cols, F.explode(F.sequence(F.lit(2), F.col("_k").cast("int"))).alias("copy_no"))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_NUM = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _field_sql(i: int) -> str:
+    f = f"trim(coalesce(string_split(record, chr(9))[{i + 1}], ''))"
+    return f"case when regexp_matches({f}, {_NUM}) then try_cast({f} as double) end"
+
+
+PACKED_ROWS_SQL = f"""
+select line_no, {', '.join(f'{_field_sql(i)} as {name}' for i, name in enumerate(FIELDS))}
+from measurement_lines
+where not regexp_matches(record, '^\\s*$') and trim(record) <> 'Level' || chr(9) || 'T4' || chr(9) || 'T3'
+      || chr(9) || 'T3adjusted' || chr(9) || 'T4adjusted'
+"""
+
+READ_PACKED_MEASUREMENTS_SQL = f"select * from ({PACKED_ROWS_SQL}) where level is not null"
+
+IMPUTE_GROUP_MEAN_SQL = f"""
+with r as ({READ_PACKED_MEASUREMENTS_SQL})
+select line_no, level, coalesce(t4, avg(t4) over (partition by level)) as t4,
+       coalesce(t3, avg(t3) over (partition by level)) as t3, t3adjusted, t4adjusted
+from r"""
+
+DUPLICATE_ROWS_SQL = f"""
+with r as ({READ_PACKED_MEASUREMENTS_SQL}),
+     g as (select level, t4, t3, t3adjusted, t4adjusted, count(*) as k from r group by all having count(*) > 1)
+select level, t4, t3, t3adjusted, t4adjusted, cast(c.copy_no as integer) as copy_no
+from g, unnest(range(2, k + 1)) as c(copy_no)"""

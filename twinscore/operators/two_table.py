@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinscore.functions import columns as C
+from twinscore.operators.hub import with_hub
 
 
 def _side(name: str) -> Column:
@@ -106,3 +107,92 @@ def mismatch_features(hub: DataFrame, features: DataFrame) -> DataFrame:
     return out.select("feature", "txns", "both_present", "differ",
                       C.ratio(F.col("differ"), F.col("both_present")).alias("differ_rate"),
                       "a_missing", "b_missing")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+
+def _truthy_sql(x: str) -> str:
+    return (f"coalesce(lower(trim({x})) in ('1', 'true', 't', 'yes', 'y') "
+            f"or try_cast(trim({x}) as double) = 1, false)")
+
+
+def _ts_sql(x: str) -> str:
+    return (f"case when regexp_full_match({x}, '[0-9]+') then make_timestamp(try_cast({x} as bigint) * 1000) "
+            f"else try_cast({x} as timestamp) end")
+
+
+def _x1000_sql(x: str) -> str:
+    return f"(case when isnan({x}) then null else {x} end) * 1000.0"
+
+
+CONFORMED_SIDES_SQL = f"""
+with tl as (select lifecycle_id, tagged_at, {_truthy_sql('fraud_label')} as v
+            from fraud_tags where fraud_label is not null),
+     tg as (select tl.lifecycle_id, bool_or(tl.v) as tag_fraud
+            from tl join (select lifecycle_id, max(tagged_at) as mt from tl group by 1) m
+              on tl.lifecycle_id = m.lifecycle_id and tl.tagged_at = m.mt
+            group by 1),
+     s as (select 'A' as side, lifecycle_id, channel, event_received_at, {_x1000_sql('raw_score')} as raw_x1000,
+                  {_x1000_sql('mt_score')} as mt_x1000, {_truthy_sql('fraud_label')} as fraud
+           from candidate_scores
+           union all
+           select 'B', l.lifecycle_id, l.channel, l.event_received_at, {_x1000_sql('l.shadow_score')},
+                  {_x1000_sql('l.mt_score_live')}, coalesce(tg.tag_fraud, {_truthy_sql('l.fraud_label_live')})
+           from live_scores l left join tg on tg.lifecycle_id = l.lifecycle_id),
+     th as (select * from segment_thresholds where segment <> 'DEFAULT'),
+     d as (select th_raw_x1000 as dr, th_mt_x1000 as dm from segment_thresholds where segment = 'DEFAULT'),
+     conf as (select s.side, s.lifecycle_id,
+                     case when th.segment is not null then th.segment else 'OTHER' end as segment,
+                     {_ts_sql('s.event_received_at')} as event_ts, s.raw_x1000, s.mt_x1000, s.fraud,
+                     coalesce(s.raw_x1000 >= coalesce(th.th_raw_x1000, d.dr)
+                              and s.mt_x1000 >= coalesce(th.th_mt_x1000, d.dm), false) as alert
+              from s left join th on th.segment = upper(trim(s.channel)) left join d on true)
+"""
+
+CONFORM_SIDE_TABLES_SQL = CONFORMED_SIDES_SQL + "select * from conf"
+
+_PAIRS_SQL = """
+, p as (select segment, lifecycle_id, bool_or(side = 'A' and alert) as a, bool_or(side = 'B' and alert) as b,
+               bool_or(side = 'A' and alert and fraud) as af, bool_or(side = 'B' and alert and fraud) as bf,
+               min(case when side = 'A' and alert then event_ts end) as a_ts,
+               min(case when side = 'B' and alert then event_ts end) as b_ts
+        from conf group by 1, 2)
+"""
+
+TWO_TABLE_OVERLAP_SQL = CONFORMED_SIDES_SQL + _PAIRS_SQL + """
+select segment, count(*) filter (where a)::bigint as a_txns, count(*) filter (where b)::bigint as b_txns,
+       count(*) filter (where a and b)::bigint as both_txns, count(*) filter (where a and not b)::bigint as a_only_txns,
+       count(*) filter (where b and not a)::bigint as b_only_txns,
+       count(*) filter (where a and b)::double / nullif(count(*) filter (where a), 0) as overlap_vs_a,
+       count(*) filter (where a and b)::double / nullif(count(*) filter (where b), 0) as overlap_vs_b
+from p where a or b group by segment"""
+
+TWO_TABLE_FRAUD_OVERLAP_SQL = CONFORMED_SIDES_SQL + _PAIRS_SQL + """
+select segment, count(*) filter (where af and bf)::bigint as both_txns,
+       count(*) filter (where af and not bf)::bigint as a_only_txns,
+       count(*) filter (where bf and not af)::bigint as b_only_txns
+from p where af or bf group by segment"""
+
+OVERLAP_BY_HOUR_SQL = CONFORMED_SIDES_SQL + _PAIRS_SQL + """
+select cast(hour(case when b then b_ts else a_ts end) as integer) as hour_utc,
+       count(*) filter (where a and b)::bigint as both_txns, count(*) filter (where a and not b)::bigint as a_only_txns,
+       count(*) filter (where b and not a)::bigint as b_only_txns,
+       count(*) filter (where a and b and bf)::bigint as fraud_both,
+       count(*) filter (where a and not b and af)::bigint as fraud_a_only,
+       count(*) filter (where b and not a and bf)::bigint as fraud_b_only
+from p where a or b group by 1"""
+
+MISMATCH_FEATURES_SQL = with_hub("""
+, t as (select distinct lifecycle_id from hub where b_only_alert = 1),
+  f as (select lifecycle_id, feature, max(case when side = 'candidate' then value end) as av,
+               max(case when side = 'live' then value end) as bv
+        from txn_features where side in ('candidate', 'live') and lifecycle_id in (select lifecycle_id from t)
+        group by 1, 2)
+select feature, count(*) filter (where av is not null or bv is not null)::bigint as txns,
+       count(*) filter (where av is not null and bv is not null)::bigint as both_present,
+       count(*) filter (where av <> bv)::bigint as differ,
+       count(*) filter (where av <> bv)::double / nullif(count(*) filter (where av is not null and bv is not null), 0)
+         as differ_rate,
+       count(*) filter (where av is null and bv is not null)::bigint as a_missing,
+       count(*) filter (where av is not null and bv is null)::bigint as b_missing
+from f group by feature""")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinscore.functions import columns as C
+from twinscore.operators.hub import with_hub
 from twinscore.operators.overlap import OVERALL
 
 MONEY = "decimal(38,2)"
@@ -129,3 +130,66 @@ def fraud_metrics(hub: DataFrame) -> DataFrame:
         F.coalesce(F.col("caught_value"), F.lit(0)).cast(MONEY).alias("caught_value"),
         C.ratio(F.col("caught_value"), F.col("fraud_value")).alias("vdr"),
         C.ratio(F.col("alerts") - F.col("fraud_alerts"), F.col("fraud_alerts")).alias("fpr"))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+
+def _slice_sql(keys: str, where: str = "event_ts is not null") -> str:
+    return f"""
+select {keys}, count(*)::bigint as rows, sum(a_alert)::bigint as a_alerts, sum(b_alert)::bigint as b_alerts,
+       sum(both_alert)::bigint as both_cnt, sum(a_alert * fraud)::bigint as a_fraud_alerts,
+       sum(b_alert * fraud)::bigint as b_fraud_alerts,
+       coalesce(sum(case when a_alert = 1 and fraud = 1 then amount end), 0)::decimal(38,2) as a_fraud_value,
+       coalesce(sum(case when b_alert = 1 and fraud = 1 then amount end), 0)::decimal(38,2) as b_fraud_value
+from hub where {where} group by all"""
+
+
+CHANNEL_SNAPSHOT_SQL = with_hub("""
+, t as (select segment, lifecycle_id, max(a_alert) as a, max(b_alert) as b, max(fraud) as f, max(amount) as amt
+        from hub group by 1, 2),
+  s as (select segment, count(*)::bigint as txns, sum(f)::bigint as fraud_txns,
+               sum(a)::bigint as a_al, sum(b)::bigint as b_al, sum(a * f)::bigint as a_fa, sum(b * f)::bigint as b_fa,
+               coalesce(sum(case when a = 1 and f = 1 then amt end), 0)::decimal(38,2) as a_v,
+               coalesce(sum(case when b = 1 and f = 1 then amt end), 0)::decimal(38,2) as b_v,
+               sum(a * b)::double / nullif(sum(case when a = 1 or b = 1 then 1 else 0 end), 0) as ja,
+               sum(a * b * f)::double / nullif(sum(case when (a = 1 or b = 1) and f = 1 then 1 else 0 end), 0) as jf
+        from t group by 1)
+select segment, 'A' as side, txns, a_al as alerted_txns, fraud_txns, a_fa as fraud_alerted_txns,
+       a_v as fraud_value, ja as jaccard_alerts, jf as jaccard_fraud from s
+union all
+select segment, 'B', txns, b_al, fraud_txns, b_fa, b_v, ja, jf from s""")
+
+HOURLY_MATRIX_SQL = with_hub(f"""
+, c as ({_slice_sql("segment, cast(hour(event_ts) as integer) as hour_utc")}),
+  spine as (select s.segment, h.hour_utc from (select distinct segment from c) s
+            cross join (select cast(range as integer) as hour_utc from range(24)) h)
+select spine.segment, spine.hour_utc, coalesce(rows, 0)::bigint as rows, coalesce(a_alerts, 0)::bigint as a_alerts,
+       coalesce(b_alerts, 0)::bigint as b_alerts, coalesce(both_cnt, 0)::bigint as both_cnt,
+       both_cnt::double / nullif(a_alerts + b_alerts - both_cnt, 0) as jaccard,
+       coalesce(a_fraud_alerts, 0)::bigint as a_fraud_alerts, coalesce(b_fraud_alerts, 0)::bigint as b_fraud_alerts,
+       coalesce(a_fraud_value, 0)::decimal(38,2) as a_fraud_value, coalesce(b_fraud_value, 0)::decimal(38,2) as b_fraud_value
+from spine left join c using (segment, hour_utc)""")
+
+TIME_SLICE_SQL = with_hub(f"""
+, c as ({_slice_sql("segment, cast(event_ts as date) as event_date, cast(hour(event_ts) as integer) as hour_utc")})
+select *, both_cnt::double / nullif(a_alerts + b_alerts - both_cnt, 0) as jaccard from c""")
+
+FRAUD_METRICS_SQL = with_hub("""
+, s as (select segment, sum(fraud) as fraud_rows,
+               coalesce(sum(case when fraud = 1 then amount end), 0) as fraud_value,
+               sum(a_alert) as a_alerts, sum(a_alert * fraud) as a_fa,
+               coalesce(sum(case when a_alert = 1 and fraud = 1 then amount end), 0) as a_cv,
+               sum(b_alert) as b_alerts, sum(b_alert * fraud) as b_fa,
+               coalesce(sum(case when b_alert = 1 and fraud = 1 then amount end), 0) as b_cv
+        from hub group by 1),
+  w as (select * from s union all
+        select '__OVERALL__', sum(fraud_rows), sum(fraud_value), sum(a_alerts), sum(a_fa), sum(a_cv),
+               sum(b_alerts), sum(b_fa), sum(b_cv) from s)
+select segment, 'A' as side, a_alerts::bigint as alerts, a_fa::bigint as fraud_alerts, fraud_rows::bigint as fraud_rows,
+       fraud_value::decimal(38,2) as fraud_value, a_cv::decimal(38,2) as caught_value,
+       a_cv::double / nullif(fraud_value::double, 0) as vdr, (a_alerts - a_fa)::double / nullif(a_fa, 0) as fpr
+from w
+union all
+select segment, 'B', b_alerts::bigint, b_fa::bigint, fraud_rows::bigint, fraud_value::decimal(38,2),
+       b_cv::decimal(38,2), b_cv::double / nullif(fraud_value::double, 0), (b_alerts - b_fa)::double / nullif(b_fa, 0)
+from w""")

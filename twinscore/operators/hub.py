@@ -10,9 +10,9 @@ these rows.
 optional later fraud confirmations, to one shape with side, segment, time,
 scaled scores, fraud and alert; the two-feed reports read it.
 
-Both are narrow per-row projections plus a join with the thresholds, which are
-a handful of rows and go out as a size-checked broadcast: no shuffle of the
-event rows at all.
+Both are narrow per-row projections.  The thresholds, a handful of rows, are
+collected under a row bound and applied as a literal lookup inside the scan:
+no join and no shuffle of the event rows at all.
 """
 
 from __future__ import annotations
@@ -71,7 +71,22 @@ def default_thresholds(thresholds: DataFrame) -> tuple[int | None, int | None]:
     return rows[0][0], rows[0][1]
 
 
-def attach_segment(df: DataFrame, text_col: str, thresholds: DataFrame) -> DataFrame:
+def _collected(thresholds: DataFrame) -> tuple[list | None, tuple[int | None, int | None]]:
+    """Named segment rows (None above the literal bound) and the DEFAULT thresholds, in one job."""
+    rows = collect_bounded(thresholds.select("segment", "th_raw_x1000", "th_mt_x1000"),
+                           MAX_LITERAL_SEGMENTS + 1)
+    if rows is None:
+        return None, default_thresholds(thresholds)
+    named = [r for r in rows if r["segment"] != DEFAULT_SEGMENT]
+    default = [r for r in rows if r["segment"] == DEFAULT_SEGMENT]
+    dflt = (default[0]["th_raw_x1000"], default[0]["th_mt_x1000"]) if default else (None, None)
+    return (named if len(named) <= MAX_LITERAL_SEGMENTS else None), dflt
+
+
+_UNSET = object()
+
+
+def attach_segment(df: DataFrame, text_col: str, thresholds: DataFrame, named=_UNSET) -> DataFrame:
     """Add ``segment`` (canonical name, or OTHER) and its thresholds ``th_raw, th_mt``.
 
     The segment is the trimmed upper-cased text when it names a thresholds row
@@ -82,10 +97,11 @@ def attach_segment(df: DataFrame, text_col: str, thresholds: DataFrame) -> DataF
     holds at most MAX_LITERAL_SEGMENTS rows it is collected and applied as a
     literal map lookup: no join and no exchange, the lookup runs inside the
     generated code of the scan.  A larger table is joined (broadcast when
-    within the broadcast bound).
+    within the broadcast bound).  ``named`` passes rows already collected by
+    ``_collected`` (None meaning too many for a literal lookup).
     """
     keyed = df.withColumn("_seg_key", C.canon_text(text_col))
-    rows = collect_bounded(_named_segments(thresholds), MAX_LITERAL_SEGMENTS)
+    rows = _collected(thresholds)[0] if named is _UNSET else named
     if rows is not None:
         if not rows:
             return (keyed.withColumn("segment", F.lit(OTHER_SEGMENT))
@@ -94,9 +110,9 @@ def attach_segment(df: DataFrame, text_col: str, thresholds: DataFrame) -> DataF
                     .drop("_seg_key"))
         entries = []
         for r in rows:
-            entries += [F.lit(r["_seg_key"]),
-                        F.struct(F.lit(r["th_raw"]).cast("int").alias("th_raw"),
-                                 F.lit(r["th_mt"]).cast("int").alias("th_mt"))]
+            entries += [F.lit(r["segment"]),
+                        F.struct(F.lit(r["th_raw_x1000"]).cast("int").alias("th_raw"),
+                                 F.lit(r["th_mt_x1000"]).cast("int").alias("th_mt"))]
         hit = F.try_element_at(F.create_map(*entries), F.col("_seg_key"))
         return (keyed
                 .withColumn("segment", F.when(hit.isNotNull(), F.col("_seg_key"))
@@ -207,8 +223,8 @@ def conform_side_tables(live: DataFrame | None, thresholds: DataFrame,
     if candidate is not None:
         a = candidate.withColumn("fraud", C.truthy("fraud_label"))
         rows = _side_rows(a, "A", "raw_score", "mt_score").unionByName(rows)
-    seg = attach_segment(rows, "_channel", thresholds)
-    d_raw, d_mt = default_thresholds(thresholds)
+    named, (d_raw, d_mt) = _collected(thresholds)
+    seg = attach_segment(rows, "_channel", thresholds, named=named)
     th_raw = F.coalesce(F.col("th_raw"), F.lit(d_raw).cast("int"))
     th_mt = F.coalesce(F.col("th_mt"), F.lit(d_mt).cast("int"))
     alert = F.coalesce((F.col("raw_x1000") >= th_raw) & (F.col("mt_x1000") >= th_mt),

@@ -101,35 +101,48 @@ def _columns_frame(rows: DataFrame, cols: list[str]) -> DataFrame:
     return rows.sparkSession.sql(f"select * from values {names} as t(column)")
 
 
-def describe_full(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
-    """Per column: n, sum, mean, median, mode, stddev, variance, min, max, range, unique."""
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def column_stats(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
+    """One row per column with moments, exact interpolated quartiles, mode and distinct count.
+
+    Both statistics tables select from this frame, so the exact quartile sort
+    runs once for the two of them.
+    """
     cols = list(cols)
     moments = _moments(rows, cols)
-    median = exact_quantiles(_long_values(rows, cols), ["column"], "value", {"median": 0.5},
-                             interpolate=True)
+    quart = exact_quantiles(_long_values(rows, cols), ["column"], "value", QUARTILES, interpolate=True)
     modes = _modes_and_unique(rows, cols)
-    table = (_columns_frame(rows, cols).join(moments, "column", "left")
-             .join(median, "column", "left").join(modes, "column", "left"))
+    return (_columns_frame(rows, cols).join(moments, "column", "left")
+            .join(quart, "column", "left").join(modes, "column", "left"))
+
+
+def full_from_stats(stats: DataFrame) -> DataFrame:
+    """The full descriptive table from ``column_stats`` (median = interpolated middle)."""
     empty = F.col("n") == 0
-    return table.select(
+    return stats.select(
         "column", F.col("n").cast("long").alias("n"),
-        F.when(~empty, F.col("sum")).alias("sum"), "mean", "median", "mode",
+        F.when(~empty, F.col("sum")).alias("sum"), "mean", F.col("q50").alias("median"), "mode",
         F.col("sd").alias("stddev"), F.col("var").alias("variance"), "min", "max",
         (F.col("max") - F.col("min")).alias("range"),
         F.when(~empty, F.coalesce(F.col("unique"), F.lit(0))).cast("long").alias("unique"))
 
 
-QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+def quartiles_from_stats(stats: DataFrame) -> DataFrame:
+    """The count / mean / std / quartiles table from ``column_stats``."""
+    return stats.select("column", F.col("n").cast("long").alias("count"), "mean",
+                        F.col("sd").alias("std"), "min", "q25", "q50", "q75", "max")
+
+
+def describe_full(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
+    """Per column: n, sum, mean, median, mode, stddev, variance, min, max, range, unique."""
+    return full_from_stats(column_stats(rows, cols))
 
 
 def describe_quartiles(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
     """Per column: count, mean, std, min, linear-interpolated quartiles, max."""
-    cols = list(cols)
-    moments = _moments(rows, cols)
-    quart = exact_quantiles(_long_values(rows, cols), ["column"], "value", QUARTILES, interpolate=True)
-    table = _columns_frame(rows, cols).join(moments, "column", "left").join(quart, "column", "left")
-    return table.select("column", F.col("n").cast("long").alias("count"), "mean",
-                        F.col("sd").alias("std"), "min", "q25", "q50", "q75", "max")
+    return quartiles_from_stats(column_stats(rows, cols))
 
 
 COMPARED_STATS = [("count", "n", "count"), ("mean", "mean", "mean"), ("std", "stddev", "std"),

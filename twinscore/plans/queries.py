@@ -311,8 +311,8 @@ def describe_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = impute_group_mean(spark, base_dir)
-    return M.compare_stats(M.describe_full(rows), M.describe_quartiles(rows))
+    stats = M.column_stats(impute_group_mean(spark, base_dir))
+    return M.compare_stats(M.full_from_stats(stats), M.quartiles_from_stats(stats))
 
 
 def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:

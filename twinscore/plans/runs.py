@@ -97,8 +97,9 @@ def measurement_cleaning_report(spark: SparkSession, base_dir: str, out_dir: str
     rows_path = replace_table(M.impute_group_mean(M.read_packed_measurements(lines)),
                               f"{out_dir}/measurements_imputed")
     rows = spark.read.parquet(rows_path)
-    full_path = replace_table(M.describe_full(rows), f"{out_dir}/describe_full")
-    quart_path = replace_table(M.describe_quartiles(rows), f"{out_dir}/describe_quartiles")
+    stats = M.column_stats(rows)
+    full_path = replace_table(M.full_from_stats(stats), f"{out_dir}/describe_full")
+    quart_path = replace_table(M.quartiles_from_stats(stats), f"{out_dir}/describe_quartiles")
     written = [("line_report", dropped_path, "parquet"), ("measurements_imputed", rows_path, "parquet"),
                ("describe_full", full_path, "parquet"), ("describe_quartiles", quart_path, "parquet")]
     cross = M.compare_stats(spark.read.parquet(full_path), spark.read.parquet(quart_path))

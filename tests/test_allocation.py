@@ -17,7 +17,7 @@ def _share(cpu, mem, tc, tm):
 
 
 def loop_fair(pool, claimants):
-    """Reference loop: give each unit to the eligible claimant with the lowest share, ties by name."""
+    """Step-by-step loop: give each unit to the eligible claimant with the lowest share, ties by name."""
     _, tc, tm, uc, um, n = pool
     state = {c[1]: [c[2], c[3], 0, c[4]] for c in claimants}
     steps = []
@@ -35,7 +35,7 @@ def loop_fair(pool, claimants):
 
 
 def loop_rotate(pool, claimants):
-    """Reference loop: claimants in name order take turns, skipping those at their ceiling."""
+    """Step-by-step loop: claimants in name order take turns, skipping those at their ceiling."""
     n = pool[5]
     units = {c[1]: 0 for c in claimants}
     ceiling = {c[1]: c[4] for c in claimants}

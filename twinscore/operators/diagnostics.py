@@ -143,7 +143,7 @@ def diagnostics_rank(hub: DataFrame) -> DataFrame:
                         "b_only_deficit_p90", "total")
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 # Quantiles as the value of rank ceil(k * n / 11) among the sorted non-null values,
 # in integer arithmetic.
 

@@ -169,7 +169,7 @@ def parity_snapshot(hub: DataFrame, n: int = 5000) -> DataFrame:
     return ranked.select("rank", *cols)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 # The same extracts as ranked SQL over the hub, with the same total tie order.
 
 def _ties_sql(cols: list[str]) -> str:

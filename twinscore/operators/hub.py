@@ -234,7 +234,7 @@ def conform_side_tables(live: DataFrame | None, thresholds: DataFrame,
                       alert.alias("alert"))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 # The same hub written as plain SQL over the input tables; tests compare the
 # DataFrame jobs with it.  ``with_hub(body)`` prefixes a query with the hub as a CTE.
 

@@ -165,7 +165,7 @@ def duplicate_rows(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
     return counts.select(*cols, F.explode(F.sequence(F.lit(2), F.col("_k").cast("int"))).alias("copy_no"))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 
 _NUM = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 

@@ -258,7 +258,7 @@ def match_hours(hourly: DataFrame, n: int = 10) -> DataFrame:
                       "any_alert_cnt", F.col("any_alert_cnt"))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 # Plain-SQL statements of the same summaries over the input tables, for tests.
 
 

@@ -337,7 +337,7 @@ def parity_in_window(df: DataFrame, lo: datetime = WINDOW_LO, hi: datetime = WIN
                       C.pct(F.col("match"), F.col("rows")).alias("match_pct"))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 # Plain-SQL statements of the same reports.  Per-type reports are written once with
 # {a}/{b} (scores) and {ra}/{rb} (pre-rounded scores) and unioned over the types.
 

@@ -109,7 +109,7 @@ def mismatch_features(hub: DataFrame, features: DataFrame) -> DataFrame:
                       "a_missing", "b_missing")
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 
 def _truthy_sql(x: str) -> str:
     return (f"coalesce(lower(trim({x})) in ('1', 'true', 't', 'yes', 'y') "

@@ -132,7 +132,7 @@ def fraud_metrics(hub: DataFrame) -> DataFrame:
         C.ratio(F.col("alerts") - F.col("fraud_alerts"), F.col("fraud_alerts")).alias("fpr"))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 
 def _slice_sql(keys: str, where: str = "event_ts is not null") -> str:
     return f"""

@@ -195,3 +195,37 @@ with r as ({READ_PACKED_MEASUREMENTS_SQL}),
      g as (select level, t4, t3, t3adjusted, t4adjusted, count(*) as k from r group by all having count(*) > 1)
 select level, t4, t3, t3adjusted, t4adjusted, cast(c.copy_no as integer) as copy_no
 from g, unnest(range(2, k + 1)) as c(copy_no)"""
+
+_STATS_SQL = f"""
+with r as ({IMPUTE_GROUP_MEAN_SQL}),
+     l as (select "column", value from (unpivot r on level, t4, t3, t3adjusted, t4adjusted
+                                        into name "column" value value) where value is not null),
+     cols as (select * from (values ('level'), ('t4'), ('t3'), ('t3adjusted'), ('t4adjusted')) t("column")),
+     m as (select "column", count(*) as n, sum(value) as s, avg(value) as mean, stddev_samp(value) as sd,
+                  var_samp(value) as v, min(value) as mn, max(value) as mx, count(distinct value) as u,
+                  quantile_cont(value, 0.25) as q25, quantile_cont(value, 0.5) as q50,
+                  quantile_cont(value, 0.75) as q75
+           from l group by 1),
+     c as (select "column", value, count(*) as cnt from l group by 1, 2),
+     mo as (select "column", value as mode
+            from (select *, row_number() over (partition by "column" order by cnt desc, value) as rn from c)
+            where rn = 1),
+     st as (select cols."column", coalesce(m.n, 0)::bigint as n, m.* exclude ("column", n), mo.mode
+            from cols left join m using ("column") left join mo using ("column"))
+"""
+
+DESCRIBE_FULL_SQL = _STATS_SQL + """
+select "column", n, s as sum, mean, q50 as median, mode, sd as stddev, v as variance, mn as min, mx as max,
+       mx - mn as range, u::bigint as unique from st"""
+
+DESCRIBE_QUARTILES_SQL = _STATS_SQL + """
+select "column", n as count, mean, sd as std, mn as min, q25, q50, q75, mx as max from st"""
+
+COMPARE_STATS_SQL = _STATS_SQL + """
+, f as (select "column", 'count' as stat, n::double as full_value, n::double as quartile_value from st
+        union all select "column", 'mean', mean, mean from st
+        union all select "column", 'std', sd, sd from st
+        union all select "column", 'min', mn, mn from st
+        union all select "column", 'max', mx, mx from st
+        union all select "column", 'median', q50, q50 from st)
+select *, abs(full_value - quartile_value) as abs_diff from f"""

@@ -17,7 +17,7 @@ from twinscore.sources.tables import table_path
 SPACE = r"[\x20\x09-\x0D]"
 
 # Text handed to one call of a batch function, in bytes (a longer single text is one call).
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def read_texts(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:

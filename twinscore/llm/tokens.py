@@ -17,8 +17,10 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinscore.llm.texts import map_texts, read_texts
 
@@ -76,6 +78,15 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text",
     return map_texts(docs, make, "token_ids array<int>, n_tokens long", text_col, keep)
 
 
+def decode_tokens(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids") -> DataFrame:
+    """``docs`` with ``decoded``, the raw bytes of their token ids (null ids: no bytes)."""
+    @F.pandas_udf("binary")
+    def decoded(ids: pd.Series) -> pd.Series:
+        enc = encoding(ranks)
+        return ids.map(lambda x: b"" if x is None else enc.decode_bytes(list(x)))
+    return docs.withColumn("decoded", decoded(ids_col))
+
+
 def token_digests(docs: DataFrame, ranks: bytes, text_col: str = "text",
                   keep: Sequence[str] | None = None) -> DataFrame:
     """Encode, decode the ids again, and keep only counts and SHA-256 digests.

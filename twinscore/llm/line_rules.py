@@ -28,8 +28,8 @@ MAX_REPEATED_PERCENT = 50
 # A line in more documents of a host than this is boilerplate.
 LINE_LIMIT = 10
 
-# Share of a document's line characters that must remain.
-MIN_REMAINING = 0.5
+# A document that keeps less than this share of its line characters is depleted.
+MIN_REMAINING = 0.2
 
 _POSITION_BITS = 26
 _POSITION = (1 << _POSITION_BITS) - 1

@@ -40,7 +40,9 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     n_repeat_words counts the words inside three-word windows that the text
     holds more than once.  Windows are hashed, sorted together with their
-    positions, and compared with their neighbours in that order.
+    positions, and compared with their neighbours in that order.  The row number
+    in its expression is always met; it keeps Spark from moving a later filter
+    below these steps, which would repeat them many times over in one expression.
     """
     t = f"coalesce(`{text_col}`, '')"
     words = docs.withColumn("_w", F.expr(
@@ -61,8 +63,8 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "word_chars": F.expr(rf"cast(length(regexp_replace({t}, '{SPACE}+', '')) as bigint)".replace("\\", "\\\\")),
         "n_symbols": F.expr(f"cast(length(regexp_replace({t}, '[^#*$%&|<>]+', '')) as bigint)"),
         "n_dup_lines": F.expr("cast(size(_l) - size(array_distinct(_l)) as bigint)"),
-        "n_repeat_words": F.expr("aggregate(transform(_r, (x, k) -> least(3, coalesce(get(_r, k + 1) - x, 3))), 0L, "
-                                 "(a, x) -> a + x)"),
+        "n_repeat_words": F.when(F.monotonically_increasing_id() >= 0, F.expr(
+            "aggregate(transform(_r, (x, k) -> least(3, coalesce(get(_r, k + 1) - x, 3))), 0L, (a, x) -> a + x)")),
     }).drop("_w", "_h", "_s", "_r", "_l")
 
 

@@ -23,9 +23,15 @@ def test_no_python_or_cartesian_operators(spark, sf_dir, name):
         assert op not in plan, f"{name} plans {op}"
 
 
-def test_hub_has_no_join_or_exchange(spark, sf_dir):
+def test_hub_does_not_shuffle_event_rows(spark, sf_dir):
     plan = _plan(Q.alert_hub(spark, sf_dir))
-    assert "Join" not in plan and "Exchange" not in plan
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_two_feed_overlap_filters_alerts_before_the_shuffle(spark, sf_dir):
+    plan = Q.two_table_overlap(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate [segment", plan.index("Aggregate [segment") + 1):]
+    assert "Filter" in below[:below.index("Union")]
 
 
 @pytest.mark.parametrize("name", ["top_n_per_segment", "one_sided_examples"])

@@ -29,29 +29,41 @@ def canon_text(c: str | Column) -> Column:
     return F.upper(F.trim(col(c)))
 
 
+# A date-time in UTC: space or T, optional fraction, optional Z.
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
+
+# Last millisecond of the year 9999.
+MAX_EPOCH_MS = 253_402_300_799_999
+
+
 def event_time(c: str | Column) -> Column:
-    """Event time from text: epoch milliseconds when all digits, else an ISO date-time in UTC.
+    """Event time from text: epoch milliseconds when all digits, else a date-time in UTC (ISO_PATTERN).
 
-    The ISO form accepts a space or 'T' between date and time, an optional
-    fraction and an optional 'Z'.  Anything else (junk, impossible dates) is null.
+    Anything else (junk, dates alone, offsets, impossible dates, times past the
+    year 9999) is null.  The session's time zone does not matter.
     """
     text = col(c)
-    epoch = F.timestamp_millis(text.try_cast("bigint"))
-    return F.when(text.rlike("^[0-9]+$"), epoch).otherwise(text.try_cast("timestamp"))
+    ms = text.try_cast("bigint")
+    digits = text.rlike("^[0-9]+$")
+    epoch = F.timestamp_millis(F.when(digits & (ms <= F.lit(MAX_EPOCH_MS)), ms))
+    iso = F.when(text.rlike(ISO_PATTERN) & ~text.startswith("0000"),
+                 F.concat(F.regexp_replace(text, "Z$", ""), F.lit("Z"))).try_cast("timestamp")
+    return F.when(digits, epoch).otherwise(iso)
 
 
-def local_hour(ts: str | Column, zone: str = LOCAL_ZONE) -> Column:
-    """Hour 0-23 of a UTC timestamp in ``zone`` (daylight saving applied)."""
-    return F.hour(F.from_utc_timestamp(col(ts), zone))
+def utc_hour(ts: str | Column) -> Column:
+    """Hour 0-23 of a timestamp in UTC, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_seconds(col(ts)) / F.lit(3600)), F.lit(24)).cast("int")
 
 
-def utc_hour(ts: str | Column) -> Column:
-    """Hour 0-23 of a timestamp in UTC (the session zone)."""
-    return F.hour(col(ts))
+def local_hour(ts: str | Column, zone: str = LOCAL_ZONE) -> Column:
+    """Hour 0-23 of a timestamp in ``zone`` (daylight saving applied)."""
+    return utc_hour(F.from_utc_timestamp(col(ts), zone))
 
 
 def utc_date(ts: str | Column) -> Column:
-    return F.to_date(col(ts))
+    """Date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / F.lit(86400)).cast("int"))
 
 
 def nan_to_null(c: str | Column) -> Column:
@@ -114,8 +126,8 @@ def exact_match(a: Column, b: Column) -> Column:
 
 
 def count_if(cond: Column) -> Column:
-    """Rows where ``cond`` is true, as a bigint (null counts as false)."""
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    """Rows where ``cond`` is true, as a bigint (null counts as false, no rows as 0)."""
+    return F.count_if(cond)
 
 
 def pct(num: Column, den: Column) -> Column:

@@ -86,6 +86,22 @@ def margin_quantiles(hub: DataFrame) -> DataFrame:
     return long.filter(F.col("rows") > 0).select("segment", "side", "rows", *cols)
 
 
+DECILES = {"margin_p10": 1 / 11, "margin_p50": 5 / 11, "margin_p90": 9 / 11,
+           "true_p10": 0.1, "true_p50": 0.5, "true_p90": 0.9}
+
+
+def margin_quantiles_true_deciles(hub: DataFrame) -> DataFrame:
+    """Exact best-margin quantiles per segment and alerting side, at 1/11-based and at true fractions."""
+    sides = None
+    for side in ("a", "b"):
+        part = (hub.filter(F.col(f"{side}_alert") == 1)
+                .select("segment", F.lit(side.upper()).alias("side"), best_margin(side).alias("margin")))
+        sides = part if sides is None else sides.unionByName(part)
+    rows = sides.groupBy("segment", "side").agg(F.count(F.lit(1)).alias("rows"))
+    return (rows.join(exact_quantiles(sides, ["segment", "side"], "margin", DECILES), ["segment", "side"], "left")
+            .select("segment", "side", "rows", *DECILES))
+
+
 def margin_summary(hub: DataFrame) -> DataFrame:
     """Per segment and one-sided class: count, mean, min and max best margin of the alerting side."""
     aggs, names = [], ["rows", "with_margin", "mean_margin", "min_margin", "max_margin"]

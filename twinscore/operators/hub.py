@@ -11,8 +11,7 @@ optional later fraud confirmations, to one shape with side, segment, time,
 scaled scores, fraud and alert; the two-feed reports read it.
 
 Both are narrow per-row projections.  The thresholds, a handful of rows, are
-collected under a row bound and applied as a literal lookup inside the scan:
-no join and no shuffle of the event rows at all.
+broadcast once their number is proven small, so the event rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinscore.functions import columns as C
-from twinscore.operators.small import MAX_BROADCAST_ROWS, broadcast_if_small, collect_bounded
+from twinscore.operators.small import broadcast_if_small
 
 DEFAULT_SEGMENT = "DEFAULT"
 OTHER_SEGMENT = "OTHER"
@@ -39,92 +38,41 @@ CONFORMED_COLUMNS = ["side", "lifecycle_id", "segment", "event_ts", "raw_x1000",
                      "fraud", "alert"]
 
 
-# Up to this many named segments become a literal map lookup inside the
-# projection; beyond it the thresholds are joined instead.
-MAX_LITERAL_SEGMENTS = 1_000
+def segment_lookup(thresholds: DataFrame) -> DataFrame:
+    """Named segments (every thresholds row but DEFAULT): ``_seg_key, _known, th_raw, th_mt``.
 
-
-def _named_segments(thresholds: DataFrame) -> DataFrame:
-    return (thresholds
-            .filter(F.col("segment") != F.lit(DEFAULT_SEGMENT))
-            .select(F.col("segment").alias("_seg_key"),
-                    F.lit(True).alias("_known"),
-                    F.col("th_raw_x1000").cast("int").alias("th_raw"),
-                    F.col("th_mt_x1000").cast("int").alias("th_mt")))
-
-
-def segment_lookup(thresholds: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Named segments (every thresholds row but DEFAULT) keyed by canonical text.
-
-    Columns ``_seg_key, _known, th_raw, th_mt``; broadcast when within the bound.
+    Broadcast when within the row bound.  A segment with two rows is an error,
+    because event rows would match both.
     """
-    return broadcast_if_small(_named_segments(thresholds), max_rows)
+    once = F.count(F.lit(1)) == 1
+    repeated = F.raise_error(F.concat(F.lit("segment_thresholds has more than one row for "), F.col("segment")))
+    named = (thresholds.filter(F.col("segment") != F.lit(DEFAULT_SEGMENT)).groupBy("segment")
+             .agg(F.when(once, F.lit(True)).otherwise(repeated).alias("_known"),
+                  F.first("th_raw_x1000").cast("int").alias("th_raw"),
+                  F.first("th_mt_x1000").cast("int").alias("th_mt"))
+             .withColumnRenamed("segment", "_seg_key"))
+    return broadcast_if_small(named)
 
 
 def default_thresholds(thresholds: DataFrame) -> tuple[int | None, int | None]:
-    """(th_raw, th_mt) of the DEFAULT row, or (None, None) when there is none."""
-    rows = collect_bounded(
-        thresholds.filter(F.col("segment") == F.lit(DEFAULT_SEGMENT))
-        .select("th_raw_x1000", "th_mt_x1000"), 1)
-    if not rows:
-        return None, None
-    return rows[0][0], rows[0][1]
-
+    """(th_raw, th_mt) of the DEFAULT row, or (None, None) when there is none; two such rows are an error."""
+    n, raw, mt = (thresholds.filter(F.col("segment") == F.lit(DEFAULT_SEGMENT))
+                  .agg(F.count(F.lit(1)), F.first("th_raw_x1000"), F.first("th_mt_x1000")).first())
+    if n > 1:
+        raise ValueError("segment_thresholds has more than one DEFAULT row")
+    return raw, mt
 
-def _collected(thresholds: DataFrame) -> tuple[list | None, tuple[int | None, int | None]]:
-    """Named segment rows (None above the literal bound) and the DEFAULT thresholds, in one job."""
-    rows = collect_bounded(thresholds.select("segment", "th_raw_x1000", "th_mt_x1000"),
-                           MAX_LITERAL_SEGMENTS + 1)
-    if rows is None:
-        return None, default_thresholds(thresholds)
-    named = [r for r in rows if r["segment"] != DEFAULT_SEGMENT]
-    default = [r for r in rows if r["segment"] == DEFAULT_SEGMENT]
-    dflt = (default[0]["th_raw_x1000"], default[0]["th_mt_x1000"]) if default else (None, None)
-    return (named if len(named) <= MAX_LITERAL_SEGMENTS else None), dflt
 
-
-_UNSET = object()
-
-
-def attach_segment(df: DataFrame, text_col: str, thresholds: DataFrame, named=_UNSET) -> DataFrame:
+def attach_segment(df: DataFrame, text_col: str, thresholds: DataFrame) -> DataFrame:
     """Add ``segment`` (canonical name, or OTHER) and its thresholds ``th_raw, th_mt``.
 
     The segment is the trimmed upper-cased text when it names a thresholds row
     other than DEFAULT; every other value (unknown, empty, null) is OTHER with
     null thresholds.
-
-    The thresholds table is configuration (one row per segment).  When it
-    holds at most MAX_LITERAL_SEGMENTS rows it is collected and applied as a
-    literal map lookup: no join and no exchange, the lookup runs inside the
-    generated code of the scan.  A larger table is joined (broadcast when
-    within the broadcast bound).  ``named`` passes rows already collected by
-    ``_collected`` (None meaning too many for a literal lookup).
     """
-    keyed = df.withColumn("_seg_key", C.canon_text(text_col))
-    rows = _collected(thresholds)[0] if named is _UNSET else named
-    if rows is not None:
-        if not rows:
-            return (keyed.withColumn("segment", F.lit(OTHER_SEGMENT))
-                    .withColumn("th_raw", F.lit(None).cast("int"))
-                    .withColumn("th_mt", F.lit(None).cast("int"))
-                    .drop("_seg_key"))
-        entries = []
-        for r in rows:
-            entries += [F.lit(r["segment"]),
-                        F.struct(F.lit(r["th_raw_x1000"]).cast("int").alias("th_raw"),
-                                 F.lit(r["th_mt_x1000"]).cast("int").alias("th_mt"))]
-        hit = F.try_element_at(F.create_map(*entries), F.col("_seg_key"))
-        return (keyed
-                .withColumn("segment", F.when(hit.isNotNull(), F.col("_seg_key"))
-                            .otherwise(F.lit(OTHER_SEGMENT)))
-                .withColumn("th_raw", hit["th_raw"])
-                .withColumn("th_mt", hit["th_mt"])
-                .drop("_seg_key"))
-    lookup = segment_lookup(thresholds)
-    joined = keyed.join(lookup, on="_seg_key", how="left")
-    return (joined
-            .withColumn("segment", F.when(F.col("_known"), F.col("_seg_key"))
-                        .otherwise(F.lit(OTHER_SEGMENT)))
+    return (df.withColumn("_seg_key", C.canon_text(text_col))
+            .join(segment_lookup(thresholds), on="_seg_key", how="left")
+            .withColumn("segment", F.when(F.col("_known"), F.col("_seg_key")).otherwise(F.lit(OTHER_SEGMENT)))
             .drop("_seg_key", "_known"))
 
 
@@ -223,8 +171,8 @@ def conform_side_tables(live: DataFrame | None, thresholds: DataFrame,
     if candidate is not None:
         a = candidate.withColumn("fraud", C.truthy("fraud_label"))
         rows = _side_rows(a, "A", "raw_score", "mt_score").unionByName(rows)
-    named, (d_raw, d_mt) = _collected(thresholds)
-    seg = attach_segment(rows, "_channel", thresholds, named=named)
+    d_raw, d_mt = default_thresholds(thresholds)
+    seg = attach_segment(rows, "_channel", thresholds)
     th_raw = F.coalesce(F.col("th_raw"), F.lit(d_raw).cast("int"))
     th_mt = F.coalesce(F.col("th_mt"), F.lit(d_mt).cast("int"))
     alert = F.coalesce((F.col("raw_x1000") >= th_raw) & (F.col("mt_x1000") >= th_mt),
@@ -267,8 +215,11 @@ select e.lifecycle_id, e.customer_id,
 from (select *,
              upper(trim(customer_portfolio_channel)) as seg_key,
              case when regexp_full_match(event_received_at, '[0-9]+')
-                  then make_timestamp(try_cast(event_received_at as bigint) * 1000)
-                  else try_cast(event_received_at as timestamp) end as event_ts
+                  then case when try_cast(event_received_at as bigint) <= 253402300799999
+                            then make_timestamp(try_cast(event_received_at as bigint) * 1000) end
+                  when regexp_full_match(event_received_at,
+                       '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?')
+                  then try_cast(rtrim(event_received_at, 'Z') as timestamp) end as event_ts
       from scored_events) e
 left join (select * from segment_thresholds where segment <> 'DEFAULT') t
        on t.segment = e.seg_key

@@ -337,6 +337,33 @@ def parity_in_window(df: DataFrame, lo: datetime = WINDOW_LO, hi: datetime = WIN
                       C.pct(F.col("match"), F.col("rows")).alias("match_pct"))
 
 
+def parity_by_customer_hot(events: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Exact agreement of each customer holding at least ``min_share`` of all rows, and of all others together.
+
+    Counts are taken per customer first, so a hot customer is one partial row
+    per task.  At most 1 / min_share customers are hot; the others are summed
+    without a key.
+    """
+    kinds = {"raw": ("a_raw_x1000", "b_raw_x1000"), "mt": ("a_mt_x1000", "b_mt_x1000")}
+    counts = [F.count(F.lit(1)).alias("total_rows")]
+    for k, (a, b) in kinds.items():
+        counts += [C.count_if(C.both_present(F.col(a), F.col(b))).alias(f"{k}_comparable"),
+                   C.count_if(C.exact_match(F.col(a), F.col(b))).alias(f"{k}_exact")]
+    names = ["total_rows", *(f"{k}_{x}" for k in kinds for x in ("comparable", "exact"))]
+    by_customer = events.groupBy("customer_id").agg(*counts)
+    total = events.count()
+    is_hot = F.col("customer_id").isNotNull() & (F.col("total_rows") >= F.lit(min_share * total))
+    hot = by_customer.filter(is_hot)
+    others = (by_customer.filter(~is_hot).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+              .select(F.lit(None).cast("string").alias("customer_id"), *names))
+    parts = ", ".join(f"'{k}', {k}_comparable, {k}_exact" for k in kinds)
+    return (hot.unionByName(others)
+            .selectExpr("customer_id", "total_rows", f"stack({len(kinds)}, {parts}) as (score_type, comparable, exact_match)")
+            .select("customer_id", "score_type", "total_rows",
+                    C.ratio(F.col("total_rows"), F.lit(total)).alias("row_share"), "comparable", "exact_match",
+                    C.pct(F.col("exact_match"), F.col("comparable")).alias("exact_pct")))
+
+
 # ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 # Plain-SQL statements of the same reports.  Per-type reports are written once with
 # {a}/{b} (scores) and {ra}/{rb} (pre-rounded scores) and unioned over the types.

@@ -19,7 +19,6 @@ to the positioned rows: every step is a distributed sort, aggregate or join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -64,18 +63,16 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), PART_SHIFT)))
     tagged = checkpoint_shared(tagged)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).orderBy("_part").collect()
     offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets += [F.lit(row["_part"]), F.lit(running)]
+    for row in counts:  # one per partition
+        offsets.append((row["_part"], running))
         running += row["_n"]
+    starts = df.sparkSession.createDataFrame(offsets, "_part long, _start long")
     local = F.col("_mid") - F.shiftleft(F.col("_part"), PART_SHIFT)
-    drop = ["_mid", "_part"] + (["_rid"] if tie_break else [])
-    if not offsets:
-        return tagged.withColumn(pos_col, F.lit(None).cast("long")).drop(*drop)
-    start = F.element_at(F.create_map(*offsets), F.col("_part"))
-    return (tagged.withColumn(pos_col, (start + local + F.lit(1)).cast("long"))
-            .drop(*drop))
+    return (tagged.join(F.broadcast(starts), "_part")
+            .withColumn(pos_col, F.col("_start") + local + F.lit(1))
+            .drop("_mid", "_part", "_start", *(["_rid"] if tie_break else [])))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -132,8 +129,3 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         value = F.col("_vlo")
     long_form = both.select(*groups, "_q", value.alias("_val"))
     return long_form.groupBy(*groups).pivot("_q", list(fractions)).agg(F.first("_val"))
-
-
-def ceil_rank(p: Fraction | float, n: int) -> int:
-    """Rank ceil(p * n), at least 1, in exact arithmetic."""
-    return max(1, math.ceil(Fraction(p).limit_denominator(1_000_000) * n))

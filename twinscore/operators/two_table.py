@@ -22,10 +22,13 @@ def _side(name: str) -> Column:
 
 
 def pair_flags(conformed: DataFrame) -> DataFrame:
-    """One row per (segment, lifecycle_id) with each side's alert, fraud-alert and first alert time."""
+    """One row per alerted (segment, lifecycle_id) with each side's alert, fraud-alert and first alert time.
+
+    Rows without an alert are left out before the shuffle.
+    """
     alerted = F.col("alert")
     fraud_alerted = alerted & F.col("fraud")
-    return conformed.groupBy("segment", "lifecycle_id").agg(
+    return conformed.filter(alerted).groupBy("segment", "lifecycle_id").agg(
         F.max(_side("A") & alerted).alias("a"),
         F.max(_side("B") & alerted).alias("b"),
         F.max(_side("A") & fraud_alerted).alias("af"),
@@ -73,7 +76,7 @@ def overlap_by_hour(conformed: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     pairs = pair_flags(conformed).filter(a | b)
     cls_b = b  # BOTH and B_ONLY take the live side's time and fraud
-    hour = F.hour(F.when(cls_b, F.col("b_ts")).otherwise(F.col("a_ts")))
+    hour = C.utc_hour(F.when(cls_b, F.col("b_ts")).otherwise(F.col("a_ts")))
     fraud = F.when(cls_b, F.col("bf")).otherwise(F.col("af"))
     both, a_only, b_only = a & b, a & ~b, ~a & b
     return pairs.groupBy(hour.alias("hour_utc")).agg(
@@ -98,7 +101,7 @@ def mismatch_features(hub: DataFrame, features: DataFrame) -> DataFrame:
         F.max(F.when(F.col("side") == "candidate", F.col("value"))).alias("av"),
         F.max(F.when(F.col("side") == "live", F.col("value"))).alias("bv"))
     ap, bp = F.col("av").isNotNull(), F.col("bv").isNotNull()
-    out = per_txn.groupBy("feature").agg(
+    out = per_txn.filter(ap | bp).groupBy("feature").agg(
         C.count_if(ap | bp).alias("txns"),
         C.count_if(ap & bp).alias("both_present"),
         C.count_if(ap & bp & (F.col("av") != F.col("bv"))).alias("differ"),

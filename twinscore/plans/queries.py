@@ -1,9 +1,9 @@
 """Named jobs over a folder of input tables.
 
 Each function takes a session and the folder holding the input tables, reads
-what it needs with declared schemas and returns the result DataFrame (lazily;
-nothing runs until an action).  The operators do the work; these functions
-only wire inputs to them.
+what it needs with declared schemas and returns the result DataFrame.  Small
+configuration tables are read, and exact rankings sorted, while it is built.
+The operators do the work; these functions only wire inputs to them.
 """
 
 from __future__ import annotations
@@ -196,6 +196,18 @@ def margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.margin_quantiles(alert_hub(spark, base_dir))
 
 
+def event_time_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.event_time_audit(read_table(spark, base_dir, "scored_events"))
+
+
+def parity_by_customer_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.parity_by_customer_hot(read_table(spark, base_dir, "scored_events"))
+
+
+def margin_quantiles_true_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.margin_quantiles_true_deciles(alert_hub(spark, base_dir))
+
+
 def margin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.margin_summary(alert_hub(spark, base_dir))
 
@@ -311,8 +323,8 @@ def describe_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    stats = M.column_stats(impute_group_mean(spark, base_dir))
-    return M.compare_stats(M.full_from_stats(stats), M.quartiles_from_stats(stats))
+    rows = impute_group_mean(spark, base_dir)
+    return M.compare_stats(M.describe_full(rows), M.describe_quartiles(rows))
 
 
 def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,6 +54,27 @@ def worst_mismatches(hub: DataFrame, n: int = 20) -> DataFrame:
     return _ranked(rows, n, [F.col("gap").desc()], cols).select("rank", *cols)
 
 
+def worst_by_score_type(rows: DataFrame, n: int = 20) -> DataFrame:
+    """The n largest differences of raw scores and of mt scores, each ranked on its own.
+
+    ``rows`` are hub rows that also carry ``actual_fraud_reason``.
+    """
+    pairs = F.array(*[F.struct(F.lit(k).alias("score_type"), F.col(f"a_{k}").alias("a_score"),
+                               F.col(f"b_{k}").alias("b_score")) for k in ("raw", "mt")])
+    cols = ["lifecycle_id", "event_ts", "customer_id", "segment", "a_score", "b_score", "diff", "gap", "amount",
+            "fraud", "fraud_type", "actual_fraud_reason"]
+    apart = (rows.select("*", F.inline(pairs)).withColumn("diff", F.col("a_score") - F.col("b_score"))
+             .withColumn("gap", F.abs("diff")).filter("gap > 0").select("score_type", *cols))
+    return _ranked(apart, n, [F.col("gap").desc()], cols, ["score_type"]).select("score_type", "rank", *cols)
+
+
+def segment_extract(events: DataFrame, segments: list[str]) -> DataFrame:
+    """Events of the listed segments (case and surrounding blanks do not matter), with the canonical ``segment``."""
+    wanted = sorted({s.strip().upper() for s in segments} - {""})
+    return (events.select(C.canon_text("customer_portfolio_channel").alias("segment"), "*")
+            .filter(F.col("segment").isin(wanted)))
+
+
 def mismatch_reason() -> Column:
     """Space-joined tokens naming what disagrees: RAW, MT, RAW_ROUNDED, MT_ROUNDED."""
     def differs(a: str, b: str) -> Column:
@@ -250,3 +271,20 @@ PARITY_SNAPSHOT_SQL = with_hub(_ranked_sql(
                case when a_raw = b_raw and a_mt = b_mt then 'MATCH' else 'MISMATCH' end as status,
                decision, amount, {_GAP} as gap from hub""",
     "gap desc", ROW_COLUMNS + ["raw_gap", "mt_gap", "status", "decision", "amount"], 5000))
+
+WORST_BY_SCORE_TYPE_SQL = with_hub("""
+, p as (select 'raw' as score_type, a_raw as a_score, b_raw as b_score, * from hub
+        union all select 'mt', a_mt, b_mt, * from hub),
+  r as (select *, a_score - b_score as diff, abs(a_score - b_score) as gap from p where a_score <> b_score)
+select * from (
+  select score_type, row_number() over (partition by score_type order by gap desc, lifecycle_id, event_ts nulls first,
+             customer_id, segment, a_score, b_score, amount nulls first, fraud, fraud_type nulls first,
+             actual_fraud_reason nulls first) as rank,
+         lifecycle_id, event_ts, customer_id, segment, a_score, b_score, diff, gap, amount, fraud, fraud_type,
+         actual_fraud_reason
+  from r) where rank <= 20""")
+
+SEGMENT_EXTRACT_SQL = """
+select upper(trim(customer_portfolio_channel)) as segment, *
+from scored_events
+where upper(trim(customer_portfolio_channel)) in ('RETAIL ONLINE', 'BUSINESS ONLINE', 'WEALTH ONLINE')"""

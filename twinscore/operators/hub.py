@@ -211,7 +211,7 @@ select e.lifecycle_id, e.customer_id,
        e.b_raw_x1000 - t.th_raw_x1000 as b_raw_margin,
        e.b_mt_x1000 - t.th_mt_x1000 as b_mt_margin,
        e.a_raw_x1000_rounded, e.a_mt_x1000_rounded, e.b_raw_x1000_rounded, e.b_mt_x1000_rounded,
-       e.flag_fraud
+       e.flag_fraud, e.actual_fraud_reason
 from (select *,
              upper(trim(customer_portfolio_channel)) as seg_key,
              case when regexp_full_match(event_received_at, '[0-9]+')

@@ -352,7 +352,7 @@ def parity_by_customer_hot(events: DataFrame, min_share: float = 0.01) -> DataFr
     names = ["total_rows", *(f"{k}_{x}" for k in kinds for x in ("comparable", "exact"))]
     by_customer = events.groupBy("customer_id").agg(*counts)
     total = events.count()
-    is_hot = F.col("customer_id").isNotNull() & (F.col("total_rows") >= F.lit(min_share * total))
+    is_hot = F.col("customer_id").isNotNull() & (C.ratio(F.col("total_rows"), F.lit(total)) >= F.lit(min_share))
     hot = by_customer.filter(is_hot)
     others = (by_customer.filter(~is_hot).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
               .select(F.lit(None).cast("string").alias("customer_id"), *names))

@@ -112,6 +112,28 @@ def mismatch_features(hub: DataFrame, features: DataFrame) -> DataFrame:
                       "a_missing", "b_missing")
 
 
+def mismatch_case_file(hub: DataFrame, features: DataFrame) -> DataFrame:
+    """Every transaction that only the live side alerts, with both sides' value of each feature and a finding.
+
+    A transaction without any value has one row, NO_FEATURES.  Only alerted or
+    fraudulent rows of the hub are shuffled.
+    """
+    live_only = F.col("b_only_alert") == 1
+    cases = (hub.filter(live_only | (F.col("fraud") == 1)).groupBy("lifecycle_id")
+             .agg(F.max(F.when(live_only, F.greatest("b_raw_margin", "b_mt_margin"))).alias("live_margin"),
+                  F.max("fraud").alias("fraud"), F.max("b_only_alert").alias("_case"))
+             .filter("_case = 1").drop("_case"))
+    a, b = F.col("candidate_value"), F.col("live_value")
+    values = (features.filter(F.col("side").isin("candidate", "live"))
+              .select("lifecycle_id", "feature", "side", C.nan_to_null("value").alias("value")).filter("value is not null"))
+    sides = (cases.join(values, "lifecycle_id", "left").groupBy("lifecycle_id", "feature", "live_margin", "fraud")
+             .agg(F.max(F.when(_side("candidate"), F.col("value"))).alias("candidate_value"),
+                  F.max(F.when(_side("live"), F.col("value"))).alias("live_value")))
+    finding = (F.when(a.isNull() & b.isNull(), "NO_FEATURES").when(a.isNull(), "CANDIDATE_MISSING")
+               .when(b.isNull(), "LIVE_MISSING").when(a == b, "SAME").otherwise("DIFFERENT"))
+    return sides.select("lifecycle_id", "feature", a, b, finding.alias("finding"), "live_margin", "fraud")
+
+
 # ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 
 def _truthy_sql(x: str) -> str:
@@ -199,3 +221,15 @@ select feature, count(*) filter (where av is not null or bv is not null)::bigint
        count(*) filter (where av is null and bv is not null)::bigint as a_missing,
        count(*) filter (where av is not null and bv is null)::bigint as b_missing
 from f group by feature""")
+
+MISMATCH_CASE_FILE_SQL = with_hub("""
+, t as (select lifecycle_id, max(greatest(b_raw_margin, b_mt_margin)) filter (where b_only_alert = 1) as live_margin,
+               max(fraud) as fraud from hub group by 1 having max(b_only_alert) = 1),
+  f as (select lifecycle_id, feature, max(value) filter (where side = 'candidate') as candidate_value,
+               max(value) filter (where side = 'live') as live_value
+        from txn_features where side in ('candidate', 'live') and not isnan(value) group by 1, 2)
+select t.lifecycle_id, feature, candidate_value, live_value,
+       case when candidate_value is null and live_value is null then 'NO_FEATURES'
+            when candidate_value is null then 'CANDIDATE_MISSING' when live_value is null then 'LIVE_MISSING'
+            when candidate_value = live_value then 'SAME' else 'DIFFERENT' end as finding, live_margin, fraud
+from t left join f on t.lifecycle_id = f.lifecycle_id""")

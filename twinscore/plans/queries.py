@@ -8,6 +8,8 @@ The operators do the work; these functions only wire inputs to them.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twinscore.operators import allocation as A
@@ -19,54 +21,119 @@ from twinscore.operators import measurements as M
 from twinscore.operators import overlap as O
 from twinscore.operators import parity as P
 from twinscore.operators import tables as X
+from twinscore.operators import thresholds as L
 from twinscore.operators import two_table as W
 from twinscore.operators import txn_grain as T
+from twinscore.operators.positions import checkpoint_shared
 from twinscore.plans import runs as R
+from twinscore.sources.deliveries import read_deliveries
 from twinscore.sources.schemas import SCORED_EVENTS
+from twinscore.sources.sinks import publish_csv, publish_table
 from twinscore.sources.tables import (declared_schema_matches, read_optional_table, read_required_table,
                                       read_table, table_path)
 
 
-def alert_hub(spark: SparkSession, base_dir: str) -> DataFrame:
+def _published(job):
+    """Let a job write its result as the table of its name, replacing the last one, and return what was written."""
+    @wraps(job)
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        return spark.read.parquet(publish_table(job(spark, base_dir), job.__name__))
+    return run
+
+
+def _exported(job):
+    """Let a job export its result as a CSV folder of its name, replacing the last one."""
+    @wraps(job)
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        result = checkpoint_shared(job(spark, base_dir))
+        publish_csv(result, job.__name__)
+        return result
+    return run
+
+
+def hub_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row-level alert hub from the joined score table and the segment thresholds."""
     return H.build_alert_hub(read_table(spark, base_dir, "scored_events"),
                              read_table(spark, base_dir, "segment_thresholds"))
 
 
+@_published
+def alert_hub(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hub_rows(spark, base_dir)
+
+
+def hub_from_deliveries(spark: SparkSession, base_dir: str, deliveries: list[str]) -> DataFrame:
+    """The alert hub of scores that arrive as CSV deliveries under differing column names."""
+    return H.build_alert_hub(read_deliveries(spark, deliveries), read_table(spark, base_dir, "segment_thresholds"))
+
+
+# Segments that analysts most often ask for.
+EXTRACT_SEGMENTS = ["RETAIL ONLINE", "BUSINESS ONLINE", "WEALTH ONLINE"]
+
+
+@_published
+def segment_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.segment_extract(read_table(spark, base_dir, "scored_events"), EXTRACT_SEGMENTS)
+
+
+def threshold_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.threshold_what_if(hub_rows(spark, base_dir))
+
+
+def fraud_label_maturity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.fraud_label_maturity(hub_rows(spark, base_dir), read_table(spark, base_dir, "fraud_tags"))
+
+
+def mismatch_case_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.mismatch_case_file(hub_rows(spark, base_dir), read_table(spark, base_dir, "txn_features"))
+
+
+def worst_by_score_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.worst_by_score_type(H.build_alert_hub(read_table(spark, base_dir, "scored_events"),
+                                                   read_table(spark, base_dir, "segment_thresholds"),
+                                                   extra=["actual_fraud_reason"]))
+
+
+@_published
 def summary_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.summary_by_segment(alert_hub(spark, base_dir))
+    return O.summary_by_segment(hub_rows(spark, base_dir))
 
 
+@_published
 def summary_alert_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.summary_alert_overlap(alert_hub(spark, base_dir))
+    return O.summary_alert_overlap(hub_rows(spark, base_dir))
 
 
 def overlap_over_alerted(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.overlap_over_alerted(alert_hub(spark, base_dir))
+    return O.overlap_over_alerted(hub_rows(spark, base_dir))
 
 
+@_published
 def summary_fraud_in_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.summary_fraud_in_alerts(alert_hub(spark, base_dir))
+    return O.summary_fraud_in_alerts(hub_rows(spark, base_dir))
 
 
+@_exported
 def overlap_pct_of_sides(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.overlap_pct_of_sides(alert_hub(spark, base_dir))
+    return O.overlap_pct_of_sides(hub_rows(spark, base_dir))
 
 
+@_exported
 def fraud_overlap_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.fraud_overlap_by_segment(alert_hub(spark, base_dir))
+    return O.fraud_overlap_by_segment(hub_rows(spark, base_dir))
 
 
+@_published
 def hourly_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.hourly_distribution(alert_hub(spark, base_dir))
+    return O.hourly_distribution(hub_rows(spark, base_dir))
 
 
 def overlap_class_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.overlap_class_by_hour(alert_hub(spark, base_dir))
+    return O.overlap_class_by_hour(hub_rows(spark, base_dir))
 
 
 def alert_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.alert_rates(summary_by_segment(spark, base_dir))
+    return O.alert_rates(O.summary_by_segment(hub_rows(spark, base_dir)))
 
 
 def alignment_rank(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +141,7 @@ def alignment_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def overlap_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.overlap_snapshot(summary_alert_overlap(spark, base_dir))
+    return O.overlap_snapshot(O.summary_alert_overlap(hub_rows(spark, base_dir)))
 
 
 def top_misaligned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,23 +149,23 @@ def top_misaligned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_fraud_peak(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.unique_fraud_peak(summary_fraud_in_alerts(spark, base_dir))
+    return O.unique_fraud_peak(O.summary_fraud_in_alerts(hub_rows(spark, base_dir)))
 
 
 def one_sided_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.one_sided_spikes(hourly_distribution(spark, base_dir))
+    return O.one_sided_spikes(O.hourly_distribution(hub_rows(spark, base_dir)))
 
 
 def mismatch_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.mismatch_hours(hourly_distribution(spark, base_dir))
+    return O.mismatch_hours(O.hourly_distribution(hub_rows(spark, base_dir)))
 
 
 def fraud_one_sided_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.fraud_one_sided_hours(hourly_distribution(spark, base_dir))
+    return O.fraud_one_sided_hours(O.hourly_distribution(hub_rows(spark, base_dir)))
 
 
 def match_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.match_hours(hourly_distribution(spark, base_dir))
+    return O.match_hours(O.hourly_distribution(hub_rows(spark, base_dir)))
 
 
 def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,12 +255,13 @@ def parity_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.parity_in_window(score_rows(spark, base_dir))
 
 
+@_published
 def diagnostics_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.diagnostics_mismatch(alert_hub(spark, base_dir))
+    return D.diagnostics_mismatch(hub_rows(spark, base_dir))
 
 
 def margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.margin_quantiles(alert_hub(spark, base_dir))
+    return D.margin_quantiles(hub_rows(spark, base_dir))
 
 
 def event_time_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,27 +273,28 @@ def parity_by_customer_hot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def margin_quantiles_true_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.margin_quantiles_true_deciles(alert_hub(spark, base_dir))
+    return D.margin_quantiles_true_deciles(hub_rows(spark, base_dir))
 
 
+@_exported
 def margin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.margin_summary(alert_hub(spark, base_dir))
+    return D.margin_summary(hub_rows(spark, base_dir))
 
 
 def near_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.near_threshold(alert_hub(spark, base_dir))
+    return D.near_threshold(hub_rows(spark, base_dir))
 
 
 def diagnostics_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.diagnostics_rank(alert_hub(spark, base_dir))
+    return D.diagnostics_rank(hub_rows(spark, base_dir))
 
 
 def match_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.match_examples(alert_hub(spark, base_dir))
+    return E.match_examples(hub_rows(spark, base_dir))
 
 
 def worst_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.worst_mismatches(alert_hub(spark, base_dir))
+    return E.worst_mismatches(hub_rows(spark, base_dir))
 
 
 def latest_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,47 +302,48 @@ def latest_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_n_per_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.top_n_per_segment(alert_hub(spark, base_dir))
+    return E.top_n_per_segment(hub_rows(spark, base_dir))
 
 
 def both_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.both_examples(alert_hub(spark, base_dir))
+    return E.both_examples(hub_rows(spark, base_dir))
 
 
 def one_sided_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.one_sided_examples(alert_hub(spark, base_dir))
+    return E.one_sided_examples(hub_rows(spark, base_dir))
 
 
 def fraud_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.fraud_examples(alert_hub(spark, base_dir))
+    return E.fraud_examples(hub_rows(spark, base_dir))
 
 
 def worst_deficit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.worst_deficit(alert_hub(spark, base_dir))
+    return E.worst_deficit(hub_rows(spark, base_dir))
 
 
 def segment_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.segment_examples(alert_hub(spark, base_dir))
+    return E.segment_examples(hub_rows(spark, base_dir))
 
 
+@_exported
 def parity_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.parity_snapshot(alert_hub(spark, base_dir))
+    return E.parity_snapshot(hub_rows(spark, base_dir))
 
 
 def channel_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.channel_snapshot(alert_hub(spark, base_dir))
+    return T.channel_snapshot(hub_rows(spark, base_dir))
 
 
 def hourly_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.hourly_matrix(alert_hub(spark, base_dir))
+    return T.hourly_matrix(hub_rows(spark, base_dir))
 
 
 def time_slice(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.time_slice(alert_hub(spark, base_dir))
+    return T.time_slice(hub_rows(spark, base_dir))
 
 
 def fraud_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.fraud_metrics(alert_hub(spark, base_dir))
+    return T.fraud_metrics(hub_rows(spark, base_dir))
 
 
 # ---- two feeds ------------------------------------------------------------------------------
@@ -287,31 +357,41 @@ def conformed_sides(spark: SparkSession, base_dir: str) -> DataFrame:
                                  tags=read_optional_table(spark, base_dir, "fraud_tags"))
 
 
+@_exported
 def two_table_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.two_table_overlap(conformed_sides(spark, base_dir))
 
 
+@_exported
 def two_table_fraud_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.two_table_fraud_overlap(conformed_sides(spark, base_dir))
 
 
+@_exported
 def overlap_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.overlap_by_hour(conformed_sides(spark, base_dir))
 
 
 def mismatch_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return W.mismatch_features(alert_hub(spark, base_dir), read_table(spark, base_dir, "txn_features"))
+    return W.mismatch_features(hub_rows(spark, base_dir), read_table(spark, base_dir, "txn_features"))
 
 
 # ---- measurements ---------------------------------------------------------------------------
 
 
 def packed_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed measurement rows; the view ``measurement_line_report`` tells how many lines were dropped and why."""
+    lines = read_table(spark, base_dir, "measurement_lines")
+    publish_table(M.dropped_line_report(lines), "measurement_line_report")
+    return M.read_packed_measurements(lines)
+
+
+def _measurements(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.read_packed_measurements(read_table(spark, base_dir, "measurement_lines"))
 
 
 def impute_group_mean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.impute_group_mean(packed_measurements(spark, base_dir))
+    return M.impute_group_mean(_measurements(spark, base_dir))
 
 
 def describe_full(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -328,7 +408,7 @@ def compare_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.duplicate_rows(packed_measurements(spark, base_dir))
+    return M.duplicate_rows(_measurements(spark, base_dir))
 
 
 # ---- allocation -----------------------------------------------------------------------------
@@ -406,3 +486,7 @@ def single_table_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 def measurement_cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.run_in_shared_dir(R.measurement_cleaning_report, spark, base_dir)
+
+
+def rerun_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.run_in_shared_dir(R.rerun_validation, spark, base_dir)

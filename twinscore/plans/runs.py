@@ -4,7 +4,7 @@ A run materialises its row-level table (the alert hub, or the conformed
 feeds) as parquet first and reads the summaries from that copy: the raw input
 is parsed once, the lineage is cut (a lost executor reruns one summary, not
 the whole chain), and each summary scans only the narrow columns it needs.
-Every output is replaced on each run.  A run returns a manifest with one row
+Every output is replaced on each run (see ``sources.sinks``).  A run returns a manifest with one row
 per written table: name, path and row count, counted from the written files.
 """
 
@@ -20,8 +20,9 @@ from twinscore.operators import hub as H
 from twinscore.operators import measurements as M
 from twinscore.operators import overlap as O
 from twinscore.operators import two_table as W
+from twinscore.operators import validation as V
 from twinscore.session import shared_dir
-from twinscore.sources.sinks import replace_table, write_csv_folder
+from twinscore.sources.sinks import publish_csv, publish_table
 from twinscore.sources.tables import read_optional_table, read_required_table, read_table
 
 log = logging.getLogger(__name__)
@@ -42,9 +43,9 @@ def _manifest(spark: SparkSession, written: list[tuple[str, str, str]]) -> DataF
 
 def portfolio_summary_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Hub from scored events, then per-segment, overlap, fraud-in-alerts, diagnostics and hourly tables."""
-    hub_path = replace_table(H.build_alert_hub(read_table(spark, base_dir, "scored_events"),
+    hub_path = publish_table(H.build_alert_hub(read_table(spark, base_dir, "scored_events"),
                                                read_table(spark, base_dir, "segment_thresholds")),
-                             f"{out_dir}/analysis_rows_alerts")
+                             "analysis_rows_alerts", out_dir)
     hub = spark.read.parquet(hub_path)
     written = [("analysis_rows_alerts", hub_path, "parquet")]
     for name, df in [("summary_by_segment", O.summary_by_segment(hub)),
@@ -52,7 +53,7 @@ def portfolio_summary_run(spark: SparkSession, base_dir: str, out_dir: str) -> D
                      ("summary_fraud_in_alerts", O.summary_fraud_in_alerts(hub)),
                      ("diagnostics_mismatch", D.diagnostics_mismatch(hub)),
                      ("hourly_distribution", O.hourly_distribution(hub))]:
-        written.append((name, replace_table(df, f"{out_dir}/{name}"), "parquet"))
+        written.append((name, publish_table(df, name, out_dir), "parquet"))
     return _manifest(spark, written)
 
 
@@ -62,52 +63,69 @@ def two_table_overlap_report(spark: SparkSession, base_dir: str, out_dir: str) -
                                       read_table(spark, base_dir, "segment_thresholds"),
                                       candidate=read_optional_table(spark, base_dir, "candidate_scores"),
                                       tags=read_optional_table(spark, base_dir, "fraud_tags"))
-    rows_path = replace_table(conformed, f"{out_dir}/conformed_sides")
+    rows_path = publish_table(conformed, "conformed_sides", out_dir)
     rows = spark.read.parquet(rows_path)
     written = [("conformed_sides", rows_path, "parquet")]
     for name, df in [("side_summary", W.two_table_side_summary(rows)),
                      ("two_table_overlap", W.two_table_overlap(rows)),
                      ("two_table_fraud_overlap", W.two_table_fraud_overlap(rows)),
                      ("overlap_by_hour", W.overlap_by_hour(rows))]:
-        written.append((name, write_csv_folder(df, f"{out_dir}/{name}", single_file=True), "csv"))
+        written.append((name, publish_csv(df, name, out_dir), "csv"))
     return _manifest(spark, written)
 
 
 def single_table_overlap_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Alerts per segment on the joined table, then overlap, fraud, margin and hourly CSV tables."""
-    hub_path = replace_table(H.build_alert_hub(read_table(spark, base_dir, "scored_events"),
+    hub_path = publish_table(H.build_alert_hub(read_table(spark, base_dir, "scored_events"),
                                                read_table(spark, base_dir, "segment_thresholds")),
-                             f"{out_dir}/alert_rows")
+                             "alert_rows", out_dir)
     hub = spark.read.parquet(hub_path)
     written = [("alert_rows", hub_path, "parquet")]
     for name, df in [("overlap_pct_of_sides", O.overlap_pct_of_sides(hub)),
                      ("fraud_overlap_by_segment", O.fraud_overlap_by_segment(hub)),
                      ("margin_summary", D.margin_summary(hub)),
                      ("hourly_distribution", O.hourly_distribution(hub))]:
-        written.append((name, write_csv_folder(df, f"{out_dir}/{name}", single_file=True), "csv"))
+        written.append((name, publish_csv(df, name, out_dir), "csv"))
     return _manifest(spark, written)
 
 
 def measurement_cleaning_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Unpack lines, report dropped lines, impute by level, write statistics, cross-check and repeats."""
     lines = read_table(spark, base_dir, "measurement_lines")
-    dropped_path = replace_table(M.dropped_line_report(lines), f"{out_dir}/line_report")
+    dropped_path = publish_table(M.dropped_line_report(lines), "line_report", out_dir)
     for row in spark.read.parquet(dropped_path).collect():
         log.info("measurement lines %s: %d", row["kind"], row["lines"])
-    rows_path = replace_table(M.impute_group_mean(M.read_packed_measurements(lines)),
-                              f"{out_dir}/measurements_imputed")
+    rows_path = publish_table(M.impute_group_mean(M.read_packed_measurements(lines)), "measurements_imputed", out_dir)
     rows = spark.read.parquet(rows_path)
-    full_path = replace_table(M.describe_full(rows), f"{out_dir}/describe_full")
-    quart_path = replace_table(M.describe_quartiles(rows), f"{out_dir}/describe_quartiles")
+    full_path = publish_table(M.describe_full(rows), "describe_full", out_dir)
+    quart_path = publish_table(M.describe_quartiles(rows), "describe_quartiles", out_dir)
     written = [("line_report", dropped_path, "parquet"), ("measurements_imputed", rows_path, "parquet"),
                ("describe_full", full_path, "parquet"), ("describe_quartiles", quart_path, "parquet")]
     cross = M.compare_stats(spark.read.parquet(full_path), spark.read.parquet(quart_path))
-    written.append(("compare_stats", replace_table(cross, f"{out_dir}/compare_stats"), "parquet"))
+    written.append(("compare_stats", publish_table(cross, "compare_stats", out_dir), "parquet"))
     dups = M.duplicate_rows(M.read_packed_measurements(lines))
-    written.append(("duplicate_rows", replace_table(dups, f"{out_dir}/duplicate_rows"), "parquet"))
+    written.append(("duplicate_rows", publish_table(dups, "duplicate_rows", out_dir), "parquet"))
     return _manifest(spark, written)
 
 
+def rerun_validation(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Compare a re-run's scores with the recorded ones; the view ``rerun_row_counts`` holds the rows after each step."""
+    rerun, recorded = read_table(spark, base_dir, "candidate_scores"), read_table(spark, base_dir, "scored_events")
+    aligned = V.aligned_scores(rerun, recorded)
+    aligned_path = publish_table(aligned, "rerun_aligned", out_dir)
+    best = V.best_scores(spark.read.parquet(aligned_path))
+    result = spark.read.parquet(publish_table(V.rerun_status(best), "rerun_validation", out_dir))
+    extracted = [(f"extracted_{name}", df.count()) for name, df in [("rerun", rerun), ("recorded", recorded)]]
+    sides = result.agg(F.count_if(F.col("status") != "RECORDED_ONLY"), F.count_if(F.col("status") != "RERUN_ONLY"),
+                       F.count("*")).first()
+    steps = [*extracted, ("aligned", spark.read.parquet(aligned_path).count()), ("evaluated_rerun", sides[0]),
+             ("evaluated_recorded", sides[1]), ("joined", sides[2])]
+    publish_table(spark.createDataFrame(steps, "step string, rows long"), "rerun_row_counts", out_dir)
+    for step, rows in steps:
+        log.info("re-run validation, %s: %d rows", step, rows)
+    return result
+
+
 def run_in_shared_dir(run, spark: SparkSession, base_dir: str) -> DataFrame:
     """Run ``run`` with a fresh output folder under the cluster's shared checkpoint folder."""
     return run(spark, base_dir, shared_dir(spark, run.__name__))

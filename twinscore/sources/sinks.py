@@ -1,54 +1,43 @@
-"""Writing results: replaced summary tables, CSV export folders, staging views."""
+"""Publishing results: summary tables and CSV exports under stable names, replaced as a whole.
+
+Every write goes to a folder of its own.  A catalog view with the result's name
+then turns to it in one step, so readers see the old result or the new one,
+never a missing or half-written table, and a failed write changes nothing.
+Folders of earlier results stay until their owner clears them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a parquet table at ``path``, replacing what was there.
+from twinscore.session import shared_dir
 
-    The write is distributed: every task writes its own part file and the job
-    commits them together, so a lost executor only reruns its tasks.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
 
+def _new_folder(df: DataFrame, name: str, folder: str | None) -> str:
+    return shared_dir(df.sparkSession, name) if folder is None else f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
 
-def replace_managed_table(df: DataFrame, name: str) -> str:
-    """Save ``df`` as a catalog table ``name``, replacing the previous one."""
-    df.write.mode("overwrite").saveAsTable(name)
-    return name
 
+def publish_table(df: DataFrame, name: str, folder: str | None = None) -> str:
+    """Write ``df`` as Parquet and let the view ``name`` show it; returns the path written.
 
-def write_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Export ``df`` as a CSV folder with a header line, replacing the folder.
-
-    ``single_file`` asks for one part file, for small report tables meant to be
-    opened by hand; it coalesces to one writer task, so keep it for outputs
-    whose size is bounded (summaries, top-n extracts).
+    ``folder`` is where results are kept (default: the cluster's shared folder).
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    path = f"{_new_folder(df, name, folder)}/data"
+    df.write.parquet(path)
+    df.sparkSession.sql(f"create or replace view `{name}` as select * from parquet.`{path}`")
     return path
 
 
-def stage(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
-    """Register ``df`` as a session view ``name`` (optionally persisted for reuse)."""
-    if persist:
-        df = df.persist()
-    df.createOrReplaceTempView(name)
-    return df
-
+def publish_csv(df: DataFrame, name: str, folder: str | None = None) -> str:
+    """Export ``df`` as a CSV folder with one file and a header, shown by the view ``name``; returns its path.
 
-def unstage(spark: SparkSession, name: str) -> None:
-    """Drop a session view registered by :func:`stage`."""
-    spark.catalog.dropTempView(name)
-
-
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows, for a quick look; never the whole table to the driver."""
-    return df.limit(n)
+    One task writes the file, so this is for results of bounded size (summaries, top-n extracts).
+    """
+    path = f"{_new_folder(df, name, folder)}/data"
+    df.coalesce(1).write.option("header", True).csv(path)
+    table = f"{name}_csv_{uuid.uuid4().hex[:12]}"
+    df.sparkSession.catalog.createTable(table, path=path, source="csv", schema=df.schema, header="true")
+    df.sparkSession.sql(f"create or replace view `{name}` as select * from `{table}`")
+    return path

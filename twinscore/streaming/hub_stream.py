@@ -13,8 +13,9 @@ and no input file is processed twice.
   running aggregations keyed by (segment, local hour) and by segment.  The key
   space is bounded (segments x 25 hour values), so no watermark is needed: a
   late row simply updates its own hour's counts in the state store.  Each
-  micro-batch replaces the result table with the complete, small aggregate, so
-  replaying a batch after a failure rewrites the same result.
+  micro-batch publishes the complete, small aggregate under the result's name, so
+  readers always find a whole result, and a batch replayed after a failure gives
+  the same one again.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ from twinscore.functions import columns as C
 from twinscore.operators.hub import build_alert_hub
 from twinscore.operators.overlap import hourly_distribution
 from twinscore.sources.schemas import SCORED_EVENTS
+from twinscore.sources.sinks import publish_table
+
+# Views that show the running summaries.
+LIVE_HOURS = "live_hourly_distribution"
+LIVE_PARITY = "live_parity_by_segment"
 
 
 def events_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,9 +61,9 @@ def start_alert_hub_stream(events: DataFrame, thresholds: DataFrame, output_path
     return _trigger(writer, available_now, interval).start(output_path)
 
 
-def _replace_each_batch(output_path: str):
+def _publish_each_batch(name: str, folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        publish_table(batch, name, folder)
     return write
 
 
@@ -72,25 +78,25 @@ def parity_by_segment_exact(hub_rows: DataFrame) -> DataFrame:
                           C.pct(F.col("exact_match_count"), F.col("comparable_rows")))
 
 
-def _start_complete(result: DataFrame, output_path: str, checkpoint_path: str,
+def _start_complete(result: DataFrame, name: str, output_path: str, checkpoint_path: str,
                     available_now: bool, interval: str | None) -> StreamingQuery:
     writer = (result.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_replace_each_batch(output_path)))
+              .foreachBatch(_publish_each_batch(name, output_path)))
     return _trigger(writer, available_now, interval).start()
 
 
 def start_hourly_distribution_stream(events: DataFrame, thresholds: DataFrame, output_path: str,
                                      checkpoint_path: str, available_now: bool = True,
                                      interval: str | None = None) -> StreamingQuery:
-    """Keep segment x local-hour overlap counts current in the table at ``output_path``."""
+    """Keep segment x local-hour overlap counts current in the view LIVE_HOURS, stored under ``output_path``."""
     result = hourly_distribution(build_alert_hub(events, thresholds))
-    return _start_complete(result, output_path, checkpoint_path, available_now, interval)
+    return _start_complete(result, LIVE_HOURS, output_path, checkpoint_path, available_now, interval)
 
 
 def start_parity_by_segment_stream(events: DataFrame, thresholds: DataFrame, output_path: str,
                                    checkpoint_path: str, available_now: bool = True,
                                    interval: str | None = None) -> StreamingQuery:
-    """Keep per-segment exact raw-score agreement current in the table at ``output_path``."""
+    """Keep per-segment exact raw-score agreement current in the view LIVE_PARITY, stored under ``output_path``."""
     result = parity_by_segment_exact(build_alert_hub(events, thresholds))
-    return _start_complete(result, output_path, checkpoint_path, available_now, interval)
+    return _start_complete(result, LIVE_PARITY, output_path, checkpoint_path, available_now, interval)

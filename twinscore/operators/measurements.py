@@ -159,10 +159,20 @@ def compare_stats(full: DataFrame, quartiles: DataFrame) -> DataFrame:
     return long.withColumn("abs_diff", F.abs(F.col("full_value") - F.col("quartile_value")))
 
 
+# Copies that one task lists at a time.
+COPIES_CHUNK = 100_000
+
+
 def duplicate_rows(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
-    """Every second and later copy of a row repeating another in all ``cols`` (null equals null)."""
-    counts = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
-    return counts.select(*cols, F.explode(F.sequence(F.lit(2), F.col("_k").cast("int"))).alias("copy_no"))
+    """Every second and later copy of a row repeating another in all ``cols`` (null equals null).
+
+    A row with very many copies is listed in chunks that spread over the tasks.
+    """
+    counts = rows.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_k")).filter(F.col("_k") > 1)
+    chunks = counts.withColumn("_from", F.explode(F.sequence(F.lit(2), "_k", F.lit(COPIES_CHUNK))))
+    last = F.least(F.col("_k"), F.col("_from") + F.lit(COPIES_CHUNK - 1))
+    return (chunks.repartition(*cols, "_from")
+            .select(*cols, F.explode(F.sequence("_from", last)).alias("copy_no")))
 
 
 # ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------

@@ -12,9 +12,10 @@ The sorted, tagged rows are checkpointed to the cluster's shared checkpoint
 folder before counting, so counts and positions come from one materialisation
 and a lost executor cannot make them disagree.
 
-``exact_quantiles`` finds, per group, the value at rank ceil(p * n) (and the
-linear interpolation between neighbouring ranks) by joining the wanted ranks
-to the positioned rows: every step is a distributed sort, aggregate or join.
+``exact_quantiles`` finds, per group, the value at rank ceil(p * n) (or the
+linear interpolation between neighbouring ranks).  Rows are first reduced to
+counts of distinct values; only these are sorted, and running counts tell which
+value covers a wanted rank.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinscore.operators.small import broadcast_if_small
@@ -85,47 +86,45 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     neighbours.  One output row per group having a non-null value; columns
     ``group_cols`` plus one per fraction name.
     """
-    values = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
     groups = list(group_cols)
-    ranked = with_global_position(
-        values, [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()],
-        "_pos", tie_break=True)
-    bounds = ranked.groupBy(*groups).agg(F.min("_pos").alias("_first"),
-                                         F.count(F.lit(1)).alias("_n"))
-    wanted_parts = []
+    counts = (df.select(*groups, F.col(value_col).alias("_v")).filter("_v is not null")
+              .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_k")))
+    tagged = checkpoint_shared(
+        counts.orderBy(*[F.col(g).asc_nulls_first() for g in groups], F.col("_v").asc())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_mid"), PART_SHIFT)))
+    # Values at or before each one, first within its sorted partition and then within its group.
+    running = F.sum("_k").over(Window.partitionBy("_part", *groups).orderBy("_mid"))
+    sizes = tagged.groupBy("_part", *groups).agg(F.sum("_k").alias("_size"))
+    of_group = Window.partitionBy(*groups)
+    starts = sizes.select("_part", *groups, F.sum("_size").over(of_group).alias("_n"),
+                          (F.sum("_size").over(of_group.orderBy("_part")) - F.col("_size")).alias("_start"))
+    same = F.lit(True)
+    for c in ["_part", *groups]:
+        same = same & F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}"))
+    ranked = (tagged.withColumn("_run", running).alias("l").join(broadcast_if_small(starts).alias("r"), same)
+              .select(*[F.col(f"l.{g}").alias(g) for g in groups], "_v", "_k", "_n",
+                      (F.col("_start") + F.col("_run")).alias("_last")))
+
+    def value_at(position: Column) -> Column:
+        """The value at a 0-based position of the group."""
+        return F.max(F.when((position < F.col("_last")) & (position >= F.col("_last") - F.col("_k")), F.col("_v")))
+
+    found, out = [], []
     for name, p in fractions.items():
-        # Exact rational arithmetic: p = num / den, ranks from integer division.
+        # Exact rational arithmetic: p = num / den, positions from integer division.
         frac = Fraction(p).limit_denominator(1_000_000)
         num, den = F.lit(frac.numerator).cast("long"), F.lit(frac.denominator).cast("long")
         if interpolate:
             scaled = num * (F.col("_n") - F.lit(1))
-            lo = F.floor(scaled / den).cast("long")
-            w = (scaled - lo * den).cast("double") / den.cast("double")
-            wanted_parts.append(bounds.select(*groups, F.lit(name).alias("_q"),
-                                              (F.col("_first") + lo).alias("_lo"),
-                                              (F.col("_first") + F.least(lo + F.lit(1), F.col("_n") - F.lit(1)))
-                                              .alias("_hi"),
-                                              w.alias("_w")))
+            low = F.floor(scaled / den).cast("long")
+            found += [value_at(low).alias(f"{name}_lo"),
+                      value_at(F.least(low + F.lit(1), F.col("_n") - F.lit(1))).alias(f"{name}_hi"),
+                      F.max((scaled - low * den).cast("double") / den.cast("double")).alias(f"{name}_w")]
+            lo = F.col(f"{name}_lo")
+            out.append((lo + (F.col(f"{name}_hi") - lo) * F.col(f"{name}_w")).alias(name))
         else:
-            ceil_rank = F.floor((num * F.col("_n") + den - F.lit(1)) / den).cast("long")
-            rank = F.greatest(ceil_rank, F.lit(1).cast("long"))
-            wanted_parts.append(bounds.select(*groups, F.lit(name).alias("_q"),
-                                              (F.col("_first") + rank - F.lit(1)).alias("_lo"),
-                                              (F.col("_first") + rank - F.lit(1)).alias("_hi"),
-                                              F.lit(0.0).alias("_w")))
-    wanted = wanted_parts[0]
-    for part in wanted_parts[1:]:
-        wanted = wanted.unionByName(part)
-    # Few rows (groups x fractions): collect-checked, then used as broadcast sides.
-    wanted = broadcast_if_small(wanted)
-    need = (wanted.select(F.col("_lo").alias("_pos"))
-            .unionByName(wanted.select(F.col("_hi").alias("_pos"))).distinct())
-    picked = broadcast_if_small(ranked.select("_pos", "_v").join(broadcast_if_small(need), "_pos"))
-    lo = picked.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    both = wanted.join(lo, "_lo").join(hi, "_hi")
-    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_w")
-    if not interpolate:
-        value = F.col("_vlo")
-    long_form = both.select(*groups, "_q", value.alias("_val"))
-    return long_form.groupBy(*groups).pivot("_q", list(fractions)).agg(F.first("_val"))
+            rank = F.floor((num * F.col("_n") + den - F.lit(1)) / den).cast("long")
+            found.append(value_at(F.greatest(rank, F.lit(1).cast("long")) - F.lit(1)).alias(name))
+            out.append(F.col(name))
+    return ranked.groupBy(*groups).agg(*found).select(*groups, *out)

@@ -9,6 +9,12 @@ from twinscore.plans import queries as Q
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
+def _job(name: str):
+    """The job before it writes its result, whose plan would else only read what was written."""
+    job = getattr(Q, name)
+    return getattr(job, "__wrapped__", job)
+
+
 def _plan(df) -> str:
     df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()
@@ -18,29 +24,29 @@ def _plan(df) -> str:
                                   "hourly_matrix", "two_table_overlap", "mismatch_features", "top_n_per_segment",
                                   "one_sided_examples", "diagnostics_mismatch", "eta_buckets"])
 def test_no_python_or_cartesian_operators(spark, sf_dir, name):
-    plan = _plan(getattr(Q, name)(spark, sf_dir))
+    plan = _plan(_job(name)(spark, sf_dir))
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
 
 
 def test_hub_does_not_shuffle_event_rows(spark, sf_dir):
-    plan = _plan(Q.alert_hub(spark, sf_dir))
+    plan = _plan(_job("alert_hub")(spark, sf_dir))
     assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_two_feed_overlap_filters_alerts_before_the_shuffle(spark, sf_dir):
-    plan = Q.two_table_overlap(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    plan = _job("two_table_overlap")(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("Aggregate [segment", plan.index("Aggregate [segment") + 1):]
     assert "Filter" in below[:below.index("Union")]
 
 
 @pytest.mark.parametrize("name", ["top_n_per_segment", "one_sided_examples"])
 def test_grouped_top_n_limits_before_the_shuffle(spark, sf_dir, name):
-    plan = _plan(getattr(Q, name)(spark, sf_dir))
+    plan = _plan(_job(name)(spark, sf_dir))
     assert plan.count("WindowGroupLimit") >= 2
 
 
 @pytest.mark.parametrize("name", ["match_examples", "worst_mismatches", "parity_snapshot"])
 def test_overall_top_n_takes_ordered_per_partition(spark, sf_dir, name):
-    plan = _plan(getattr(Q, name)(spark, sf_dir))
+    plan = _plan(_job(name)(spark, sf_dir))
     assert "TakeOrderedAndProject" in plan

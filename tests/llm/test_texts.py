@@ -112,6 +112,15 @@ def test_boilerplate_depletes_but_copies_do_not(docs):
     assert {r["doc_id"] for r in rows} == set(range(30, 65))
 
 
+def test_every_line_of_a_repeated_block_counts(docs):
+    menu = "\n".join(words(20, 50 + k) for k in range(3))
+    pages = [f"{menu}\n{words(5, i)}" if i % 2 else f"{words(5, i)}\n{menu}" for i in range(30)]
+    lines = [words(9, 70 + k) for k in range(15)]
+    edited = ["\n".join([*lines[:i % 15], words(9, 300 + i), *lines[i % 15 + 1:]]) for i in range(30)]
+    rows = line_rules.judge_documents(docs(pages + edited)).filter("kept").collect()
+    assert {r["doc_id"] for r in rows} == set(range(30, 60))
+
+
 # ---- chat
 
 def test_turns_and_loss_are_read_back(spark):

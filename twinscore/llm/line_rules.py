@@ -7,8 +7,11 @@ it are counted.  Lines above the limit are boilerplate and count as removed; a
 document that keeps too little of its text is rejected.
 
 Copies of one document repeat all its lines, which makes none of them
-boilerplate.  A line therefore has to stand beside different neighbours in most
-of its documents, as menus and notices do.
+boilerplate.  Lines above the limit that follow each other are therefore taken
+as one run, and the run has to stand between different neighbours in most of its
+documents, as menus and notices do.  It also has to begin or end with a line that
+mostly has different lines on that side.  Copies with a few edited lines have no
+such line, unless all are edited at the same place.
 
 All of it runs in the SQL engine.  Defined results: a null text has no words
 and is rejected; null hosts are one host; repeated rows are judged alike.
@@ -16,7 +19,7 @@ and is rejected; null hosts are one host; repeated rows are judged alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinscore.llm.texts import SPACE, read_texts
@@ -77,44 +80,82 @@ def _row_key(text_col: str, id_col: str):
     return F.xxhash64(id_col, text_col)
 
 
-def depleted_documents(docs: DataFrame, host_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
+def _hashed_lines(docs: DataFrame, host_col: str, text_col: str, id_col: str) -> DataFrame:
+    """Per document its ``_key`` and ``_l``: number, hash and length of every line that is not blank."""
+    numbered = F.expr(rf"filter(transform(split(`{text_col}`, '\n'), (x, i) -> struct(i as place, x as line)), "
+                      r"x -> x.line rlike '[^\x20\x09-\x0D]')".replace("\\x", "\\\\x"))
+    held = docs.select(_row_key(text_col, id_col).alias("_key"), F.col(host_col).alias("_host"), numbered.alias("_lines"))
+    return held.select("_key", F.transform("_lines", lambda x: F.struct(
+        x["place"].alias("place"), F.xxhash64("_host", F.trim(F.regexp_replace(F.regexp_replace(
+            F.lower(x["line"]), SPACE + "+", " "), "[0-9]", "0"))).alias("h"), F.length(x["line"]).alias("n"))).alias("_l"))
+
+
+def _frequent_places(lines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Where documents hold ``frequent`` lines: ``_key``, place ``i``, ``h``, and the lines ``before`` and ``after``."""
+    return (lines.select("_key", F.explode(F.expr(
+        "transform(_l, (x, i) -> struct(i, x.h as h, get(_l, i - 1).h as before, get(_l, i + 1).h as after))")).alias("x"))
+            .select("_key", "x.*").join(frequent, "h").dropDuplicates(["_key", "i"]))  # of repeated rows
+
+
+def _edges(held: DataFrame) -> DataFrame:
+    """Per frequent line, whether it mostly ``opens`` or ``closes`` a block: has different lines on that side."""
+    return (held.groupBy("_key", "h").agg(F.min_by("before", "i").alias("before"), F.min_by("after", "i").alias("after"))
+            .groupBy("h").agg(*[(2 * F.countDistinct(c) > F.count(c)).alias(e)
+                                for c, e in (("before", "opens"), ("after", "closes"))]))
+
+
+def _boilerplate(held: DataFrame, edges: DataFrame, line_limit: int) -> DataFrame:
+    """Hashes ``h`` of the frequent lines that belong to a block between different neighbours."""
+    run = Window.partitionBy("_key", "run")
+    beside = F.xxhash64(F.coalesce(F.min_by("before", "i").over(run), F.lit(0)),
+                        F.coalesce(F.max_by("after", "i").over(run), F.lit(0)))
+    return (held.join(edges, "h")
+            .withColumn("run", F.col("i") - F.row_number().over(Window.partitionBy("_key").orderBy("i")))
+            .withColumn("block", F.min_by("opens", "i").over(run) | F.max_by("closes", "i").over(run))
+            .withColumn("beside", beside)
+            .groupBy("_key", "h").agg(F.max("block").alias("block"), F.min_by("beside", "i").alias("beside"))
+            .groupBy("h").agg(F.count("*").alias("docs"), F.count_if("block").alias("blocks"),
+                              F.countDistinct("beside").alias("settings"))
+            .filter((F.col("docs") > line_limit) & (2 * F.least("blocks", "settings") > F.col("docs"))).select("h"))
+
+
+def boilerplate_places(docs: DataFrame, host_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
                        line_limit: int = LINE_LIMIT, min_remaining: float = MIN_REMAINING) -> DataFrame:
-    """Keys (``_key``) of documents that keep less than ``min_remaining`` once frequent lines are removed."""
-    held = docs.select(
-        _row_key(text_col, id_col).alias("_key"), F.col(host_col).alias("_host"),
-        F.expr(rf"filter(split(`{text_col}`, '\n'), x -> x rlike '[^\x20\x09-\x0D]')".replace("\\x", "\\\\x"))
-        .alias("_lines"))
-    hashed = held.select("_key", F.transform(
-        "_lines", lambda x: F.struct(F.xxhash64("_host", F.trim(F.regexp_replace(F.regexp_replace(
-            F.lower(x), SPACE + "+", " "), "[0-9]", "0"))).alias("h"), F.length(x).alias("n"))).alias("_l"))
-    beside = hashed.select(F.explode(F.expr(
-        "array_distinct(transform(_l, (x, i) -> struct(x.h as h, coalesce(get(_l, i - 1).h, get(_l, 1).h) as c)))"))
-        .alias("x"))
-    frequent = (beside.groupBy("x.h", "x.c").agg(F.count("*").alias("n"))
-                .groupBy("h").agg(F.sum("n").alias("docs"), F.count("*").alias("settings"))
-                .filter((F.col("docs") > line_limit) & (2 * F.col("settings") > F.col("docs"))).select("h"))
+    """Documents with boilerplate: ``_key``, the numbers ``_removed`` of those lines, and ``_depleted``.
+
+    A depleted document keeps less than ``min_remaining`` of its line
+    characters.  Each step is written to the shared folder first: its size is
+    then known, and Spark broadcasts it if it is small.
+    """
+    folder = shared_dir(docs.sparkSession, "lines")
+
+    def stored(frame, name):
+        frame.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    lines = stored(_hashed_lines(docs, host_col, text_col, id_col), "hashes")
+    frequent = stored(lines.select(F.explode(F.array_distinct("_l.h")).alias("h")).groupBy("h").agg(F.count("*").alias("n"))
+                      .filter(F.col("n") > line_limit).select("h"), "frequent")
+    held = _frequent_places(lines, frequent)
+    boilerplate = stored(_boilerplate(held, stored(_edges(held), "edges"), line_limit), "boilerplate")
     total = F.aggregate("_l", F.lit(0).cast("long"), lambda a, x: a + x["n"])
-    return (hashed.select("_key", total.alias("total"), F.posexplode("_l").alias("i", "x"))
-            .select("_key", "total", "i", "x.h", "x.n").join(frequent, "h")
-            .dropDuplicates(["_key", "i"])  # of repeated rows
-            .groupBy("_key").agg(F.sum("n").alias("removed"), F.first("total").alias("total"))
-            .filter(F.col("total") - F.col("removed") < min_remaining * F.col("total")).select("_key"))
+    removed = F.aggregate("_x", F.lit(0).cast("long"), lambda a, x: a + x["n"])
+    return stored(lines.select("_key", total.alias("total"), F.explode("_l").alias("x"))
+                  .select("_key", "total", "x.*").join(boilerplate, "h")
+                  .groupBy("_key").agg(F.collect_set(F.struct("place", "n")).alias("_x"), F.first("total").alias("total"))
+                  .select("_key", F.col("_x.place").alias("_removed"),
+                          (F.col("total") - removed < min_remaining * F.col("total")).alias("_depleted")), "removed")
 
 
 def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
                     line_limit: int = LINE_LIMIT, min_remaining: float = MIN_REMAINING) -> DataFrame:
-    """``docs`` with their text statistics, ``base_failed`` and ``kept``.
-
-    The depleted documents are written to the shared folder first: their size
-    is then known, and Spark broadcasts them if they are few.
-    """
-    path = f"{shared_dir(docs.sparkSession, 'depleted')}/keys"
-    depleted_documents(docs, host_col, text_col, id_col, line_limit, min_remaining).write.parquet(path)
-    depleted = docs.sparkSession.read.parquet(path).withColumn("_depleted", F.lit(True))
+    """``docs`` with their text statistics, ``base_failed`` and ``kept``."""
+    places = boilerplate_places(docs, host_col, text_col, id_col, line_limit, min_remaining)
     judged = text_statistics(docs, text_col).withColumns({"base_failed": base_failed(),
                                                           "_key": _row_key(text_col, id_col)})
-    return (judged.select(*[c for c in judged.columns if c != text_col], text_col).join(depleted, "_key", "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("_depleted").isNull()).drop("_key", "_depleted"))
+    return (judged.select(*[c for c in judged.columns if c != text_col], text_col).join(places, "_key", "left")
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("_depleted", F.lit(False)))
+            .drop("_key", "_removed", "_depleted"))
 
 
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,8 +27,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that are long enough, do not repeat themselves, and are not mostly boilerplate."""
-    return judge_documents(docs).filter("kept").select(*docs.columns)
+    """Documents that are long enough, do not repeat themselves, and are not mostly boilerplate, without its lines."""
+    clean = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return judge_documents(docs).filter("kept").select(*[clean.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from twinscore.llm import (chat, decontamination, language, line_rules, quality, scoring, shards, simhash, tokens, urls)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -121,6 +122,17 @@ def test_every_line_of_a_repeated_block_counts(docs):
     assert {r["doc_id"] for r in rows} == set(range(30, 60))
 
 
+def test_boilerplate_lines_are_cut_from_the_text(spark, docs):
+    menu = [words(5, 50 + k) for k in range(3)]
+    bodies = [f"{words(60, i)}\n\n{words(60, 100 + i)}\n" for i in range(20)]
+    frame = docs(["\n".join([*menu, body]) for body in bodies] + [words(80, 900), None])
+    rows = {r["doc_id"]: r["clean_text"] for r in line_rules.judge_documents(frame).collect()}
+    assert rows == dict(enumerate([*bodies, words(80, 900), None]))
+    kept = corpus_pipeline.drop_rule_breakers(spark, frame, "")
+    assert kept.columns == frame.columns
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == dict(enumerate([*bodies, words(80, 900)]))
+
+
 # ---- chat
 
 def test_turns_and_loss_are_read_back(spark):

@@ -41,6 +41,21 @@ def test_token_ids_are_those_of_the_whole_text_and_decode_to_it(docs):
         assert bytes(row["decoded"]) == (text or "").encode() and row["score"] == "old"
 
 
+def test_long_runs_of_white_space(docs):
+    ranks = tokens.read_ranks()
+    enc = tokens.encoding(ranks)
+    for run in [" " * 1000, "\n" * 999, " \t\x85" * 400]:
+        for text in [run, run + "word", run + " word", "a" + run + "\nb" + run]:
+            assert tokens.encode(ranks, text) == enc.encode_ordinary(text)
+    short, tokens._LONG_RUN = tokens._LONG_RUN, re.compile(f"[{tokens._BLANK}]{{5,}}")
+    texts = [a + b * 9 + c for a in ("", "x") for b in (" ", "\n", "\u3000 ", "\x1c") for c in ("", "y", "\ny", " 1")]
+    assert [tokens.encode(ranks, t) for t in texts] == [enc.encode_ordinary(t) for t in texts]
+    tokens._LONG_RUN = short
+    long = ["x" + c * 2_000_000 + end for c in " \t\n" for end in ("", "word")] + ["x" * 300_000, "!" * 300_000]
+    rows = tokens.decode_tokens(tokens.encode_texts(docs(long), ranks), ranks).collect()
+    assert all(bytes(r["decoded"]).decode() == long[r["doc_id"]] for r in rows)
+
+
 # ---- near-duplicates
 
 def test_fingerprint_bits_are_majorities():
@@ -212,6 +227,30 @@ def test_language_of_held_out_texts(docs):
     assert {r["lang_pred"] for r in language.identify_language(frame, {}).collect()} == {"und"}
 
 
+def test_phrases_against_a_plain_parser():
+    r = random.Random(5)
+
+    def phrases(text, sample):
+        count = at = 0
+        while at < len(text):
+            size = 1
+            while at + size < len(text) and text[at:at + size + 1] in sample:
+                size += 1
+            count, at = count + 1, at + size
+        return count
+    assert phrases("axbxa", "abab") == 5
+    for _ in range(30):
+        samples = tuple((str(k), "".join(r.choices("abcdef \U00010400"[k:k + 5], k=80))) for k in range(3))
+        texts = ["axbxa", *("".join(r.choices("abcdefxy \U00010400", k=r.randint(1, 500))) for _ in range(5))]
+        got = language.phrase_counts(texts, samples)
+        seen = set("".join(x for _, x in samples))
+        for text, row in zip(texts, got):
+            plain = "".join(c if c in seen or c == " " else "?" for c in text.lower())
+            lowered = [(k, s.lower()) for k, s in samples]
+            want = [phrases(plain, s) * np.log2(len(s) + 1) / len(text) for _, s in lowered]
+            assert row == pytest.approx(want)
+
+
 def test_leaks_are_found_and_clean_texts_left(docs, spark):
     items = [(i, f"{words(25, 500 + i)}. {words(8, 600 + i)}.") for i in range(12)]
     benchmark = spark.createDataFrame([*items, (99, None), (98, " ")], "item_id long, text string")

@@ -3,7 +3,7 @@
 For each language a suffix automaton is built from a bounded sample of labelled
 text.  It accepts every substring of the sample, so following it from the start
 finds the longest match; where no transition fits, a phrase ends and the next
-one begins.  The number of phrases per character, times the logarithm of the
+one begins.  A letter that the sample lacks is a phrase of its own.  The number of phrases per character, times the logarithm of the
 sample's length, estimates the cross entropy; the lowest wins.
 
 All texts of a batch are parsed at once: they are cut into segments of equal
@@ -16,6 +16,7 @@ labelled text every document is ``und``.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
@@ -58,7 +59,10 @@ def _code_points(text: str) -> np.ndarray:
 
 
 def _automaton(symbols: list[int]) -> np.ndarray:
-    """Transition table of the suffix automaton: next state times 2, plus 1 where a phrase ended before the symbol."""
+    """Transition table of the suffix automaton: next state times 2, plus 1 where a phrase ended before the symbol.
+
+    The last state stands for a symbol that the sample lacks.
+    """
     links, lengths, moves = [-1], [0], [{}]
     last = 0
     for s in symbols:
@@ -84,33 +88,34 @@ def _automaton(symbols: list[int]) -> np.ndarray:
                     p = links[p]
                 links[q] = links[state] = copy
         last = state
-    start = np.zeros(SYMBOLS, np.int32)
+    start = np.full(SYMBOLS, len(moves), np.int32)
     for s, q in moves[0].items():
         start[s] = q
-    table = np.tile(start * 2 + 1, (len(moves), 1))
+    table = np.tile(start * 2 + 1, (len(moves) + 1, 1))
+    table[0] = start * 2
     for state, out in enumerate(moves):
         for s, q in out.items():
             table[state, s] = 2 * q
-    table[:, PAD] = 2 * np.arange(len(moves))
+    table[:, PAD] = 2 * np.arange(len(table))
     return table.ravel()
 
 
 @lru_cache(maxsize=4)
 def _models(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Symbol per code point, an automaton per sample, and the logarithm of each sample's length."""
-    letters = Counter(c for _, text in samples for c in text.lower() if c.isalpha() and ord(c) < 0x10000)
-    symbol = np.zeros(0x10000, np.uint8)
-    symbol[[i for i in range(0x10000) if chr(i).isalpha()]] = OTHER
+    letters = Counter(c for _, text in samples for c in text.lower() if c.isalpha())
+    symbol = np.zeros(sys.maxunicode + 1, np.uint8)
+    symbol[[i for i in range(len(symbol)) if chr(i).isalpha()]] = OTHER
     for k, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:OTHER - 1]):
         symbol[ord(c)] = k + 1
-    coded = [symbol[np.minimum(_code_points(text.lower()), 0xFFFF)] for _, text in samples]
+    coded = [symbol[_code_points(text.lower())] for _, text in samples]
     return symbol, [_automaton(x.tolist()) for x in coded], np.log2([len(x) + 1 for x in coded])
 
 
 def phrase_counts(texts: Sequence[str], samples: tuple[tuple[str, str], ...]) -> np.ndarray:
     """Phrases per text (rows) and language (columns), times the logarithm of the sample length, per character."""
     symbol, tables, logs = _models(samples)
-    coded = [symbol[np.minimum(_code_points(t.lower()), 0xFFFF)] for t in texts]
+    coded = [symbol[_code_points(t.lower())] for t in texts]
     lengths = np.array([len(x) for x in coded])
     lanes = np.maximum(1, -(-lengths // SEGMENT))
     first = np.concatenate([[0], np.cumsum(lanes)])

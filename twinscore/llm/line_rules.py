@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinscore.llm.lookups import split_by_keys
 from twinscore.llm.texts import SPACE, read_texts
 from twinscore.session import shared_dir
 
@@ -149,17 +150,22 @@ def boilerplate_places(docs: DataFrame, host_col: str = "source", text_col: str
 
 def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
                     line_limit: int = LINE_LIMIT, min_remaining: float = MIN_REMAINING) -> DataFrame:
-    """``docs`` with their text statistics, ``base_failed``, ``kept``, and ``clean_text``, the text without boilerplate."""
+    """``docs`` with their text statistics, ``base_failed``, ``kept``, and ``clean_text``, the text without boilerplate.
+
+    Only texts with boilerplate are shuffled, to meet the numbers of its lines.
+    """
     places = boilerplate_places(docs, host_col, text_col, id_col, line_limit, min_remaining)
-    judged = text_statistics(docs, text_col).withColumns({"base_failed": base_failed(),
-                                                          "_key": _row_key(text_col, id_col)})
-    return (judged.select(*[c for c in judged.columns if c != text_col], text_col).join(places, "_key", "left")
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("_depleted", F.lit(False)))
-            .withColumn("_lines", F.expr(rf"if(_removed is null, null, split(`{text_col}`, '\n'))"))
-            .withColumn("clean_text", F.expr(
-                "if(_removed is null, `%s`, array_join(transform(array_except(sequence(0, size(_lines) - 1), _removed), "
-                r"i -> _lines[i]), '\n'))" % text_col))
-            .drop("_key", "_removed", "_depleted", "_lines"))
+    some, none = split_by_keys(docs.withColumn("_key", _row_key(text_col, id_col)), "_key", places)
+    found = some.join(places.hint("merge"), "_key", "left").withColumn("_lines", F.expr(
+        rf"if(_removed is null, null, split(`{text_col}`, '\n'))"))
+    cleaned = found.withColumn("clean_text", F.expr(
+        "if(_removed is null, `%s`, array_join(transform(array_except(sequence(0, size(_lines) - 1), _removed), "
+        r"i -> _lines[i]), '\n'))" % text_col)).drop("_lines", "_removed")
+    whole = none.withColumns({"_depleted": F.lit(False), "clean_text": F.col(text_col)})
+    parts = [text_statistics(part, text_col).withColumn("base_failed", base_failed())
+             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("_depleted", F.lit(False))).drop("_key", "_depleted")
+             for part in (cleaned, whole)]
+    return parts[0].unionByName(parts[1])
 
 
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:

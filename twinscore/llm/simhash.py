@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinscore.llm.components import connected_components
+from twinscore.llm.lookups import split_by_keys
 from twinscore.llm.texts import map_texts, read_texts
 from twinscore.operators.positions import checkpoint_shared
 from twinscore.session import shared_dir
@@ -139,16 +140,21 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
-    """Per row: the id, ``_key`` (a hash of id and text), ``fingerprint``, ``_root`` of its group, ``component_id``."""
+    """Per row: the id, ``_key`` (a hash of id and text), ``fingerprint``, ``_root`` of its group, ``component_id``.
+
+    The groups are stored before they meet the rows: Spark then knows their size,
+    and broadcasts them or splits a fingerprint that very many rows share.
+    """
     keyed = docs.select(id_col, text_col, F.xxhash64(id_col, text_col).alias("_key"))
     prints = checkpoint_shared(with_fingerprint(keyed, shingle_words, text_col, [id_col, "_key"]))
     distinct = checkpoint_shared(prints.groupBy("fingerprint").agg(F.min(id_col).alias("least")))
     parts = connected_components(link_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     least = parts.join(distinct, "fingerprint").groupBy("root").agg(F.min("least").alias("component_id"))
-    named = (distinct.join(parts.join(least, "root"), "fingerprint", "left")
-             .select("fingerprint", F.coalesce("root", "fingerprint").alias("_root"),
-                     F.coalesce("component_id", "least").alias("component_id")))
-    return prints.join(named, "fingerprint")
+    folder = shared_dir(docs.sparkSession, "near-duplicates")
+    (distinct.join(parts.join(least, "root"), "fingerprint", "left")
+     .select("fingerprint", F.coalesce("root", "fingerprint").alias("_root"),
+             F.coalesce("component_id", "least").alias("component_id")).write.parquet(f"{folder}/groups"))
+    return prints.join(docs.sparkSession.read.parquet(f"{folder}/groups"), "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
@@ -161,24 +167,22 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the row of the smallest id of each group; of rows equal in id and text one stays.
 
-    The keys of rows to drop are written to the shared folder first, so that
-    Spark knows their size when it chooses how to join them with the texts.
+    Rows are told apart by ``_key``, which spreads evenly however large a group
+    is.  Only texts that may have to go are shuffled.
     """
     spark = docs.sparkSession
     folder = shared_dir(spark, "near-duplicates")
     groups = checkpoint_shared(_grouped(docs, shingle_words, max_bits, id_col, text_col)
                                .select(id_col, "_key", "_root"))
     first = F.min(F.struct(F.col(id_col).isNull().alias("n"), F.col(id_col).alias("i"), F.col("_key").alias("k")))
-    best = groups.groupBy("_root").agg(first.alias("b")).select("_root", F.col("b.k").alias("_best"))
-    (groups.join(best, "_root").filter("_key <> _best").select("_key").distinct().write.parquet(f"{folder}/gone"))
-    (groups.groupBy("_key").count().filter("count > 1").select("_key").write.parquet(f"{folder}/repeated"))
-    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col))
-    left = keyed.join(spark.read.parquet(f"{folder}/gone"), "_key", "left_anti")
-    repeated = spark.read.parquet(f"{folder}/repeated")
-    if not repeated.isEmpty():
-        left = (left.join(repeated, "_key", "left_anti")
-                .unionByName(left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])))
-    return left.select(*docs.columns)
+    best = groups.groupBy("_root").agg(first.alias("b")).select(F.col("b.k").alias("_key"), F.lit(True).alias("_best"))
+    (groups.groupBy("_key").agg(F.count("*").alias("_rows")).join(best, "_key", "left")
+     .filter("_best is null or _rows > 1").select("_key", F.col("_best").isNull().alias("_gone"))
+     .write.parquet(f"{folder}/changed"))
+    changed = spark.read.parquet(f"{folder}/changed")
+    some, none = split_by_keys(docs.withColumn("_key", F.xxhash64(id_col, text_col)), "_key", changed)
+    left = some.dropDuplicates(["_key"]).join(changed.filter("_gone").hint("merge"), "_key", "left_anti")
+    return left.unionByName(none).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ before white space that follows a non-space character: no match of the split
 pattern crosses such a point and none looks back over it, so the ids of the
 parts joined are the ids of the text, in bounded memory.
 
+The library's pattern matching fails on very long runs of white space.  The
+pattern takes such a run as one match, but for its last character if a word
+follows, so these matches are cut out beforehand and encoded without it.
+
 Null text counts as empty (no ids).  Decoding gives back the UTF-8 bytes.
 """
 
@@ -32,7 +36,13 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Characters encoded at a time.
 PIECE_CHARS = 100_000
 
-_CUT = re.compile(r"(?<=\S)(?=\s)")
+# Characters of white space that may be matched by the split pattern at once.
+RUN_CHARS = 10_000
+
+# White space as the split pattern understands it; Python's own class has four control characters more.
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_CUT = re.compile(f"(?<=[^{_BLANK}])(?=[{_BLANK}])")
+_LONG_RUN = re.compile(f"[{_BLANK}]{{{RUN_CHARS},}}")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -41,11 +51,11 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a rank file's content, built once per process."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, special_tokens={},
+    return tiktoken.Encoding("local", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -58,21 +68,33 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode(enc: tiktoken.Encoding, text: str) -> list[int]:
+def encode(ranks: bytes, text: str) -> list[int]:
+    """Token ids of a text of any length."""
+    enc = encoding(ranks)
     ids: list[int] = []
     for part in pieces(text):
-        ids += enc.encode_ordinary(part)
+        start = 0
+        for run in _LONG_RUN.finditer(part):
+            end = run.end() - (run.end() < len(part))
+            ids += enc.encode_ordinary(part[start:run.start()])
+            ids += encoding(ranks, r"[\s\S]+").encode_ordinary(part[run.start():end])
+            start = end
+        ids += enc.encode_ordinary(part[start:])
     return ids
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text",
                  keep: Sequence[str] | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` (array of int) and ``n_tokens``."""
-    def make():
-        enc = encoding(ranks)
+    """``docs`` with ``token_ids`` (array of int) and ``n_tokens``.
 
+    The ids are decoded again; a text that does not come back is an error.
+    """
+    def make():
         def apply(texts):
-            ids = [encode(enc, t) for t in texts.to_pylist()]
+            rows = texts.to_pylist()
+            ids = [encode(ranks, t) for t in rows]
+            if any(encoding(ranks).decode_bytes(x) != t.encode() for x, t in zip(ids, rows)):
+                raise ValueError("the rank file lacks bytes of a text")
             return ids, [len(x) for x in ids]
         return apply
     return map_texts(docs, make, "token_ids array<int>, n_tokens long", text_col, keep)
@@ -102,7 +124,7 @@ def token_digests(docs: DataFrame, ranks: bytes, text_col: str = "text",
         def apply(texts):
             counts, ids_sha, text_sha = [], [], []
             for text in texts.to_pylist():
-                ids = encode(enc, text)
+                ids = encode(ranks, text)
                 counts.append(len(ids))
                 ids_sha.append(hashlib.sha256(" ".join([decimal[i] for i in ids]).encode()).hexdigest())
                 text_sha.append(hashlib.sha256(enc.decode_bytes(ids)).hexdigest())

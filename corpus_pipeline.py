@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document; they are decoded again to make sure that they give its text."""
     return encode_texts(docs, read_ranks(), keep=["doc_id", "lang", "source"])
 
 

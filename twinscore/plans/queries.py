@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinscore.operators import allocation as A
 from twinscore.operators import diagnostics as D
 from twinscore.operators import examples as E
+from twinscore.operators import history as Y
 from twinscore.operators import hub as H
 from twinscore.operators import jobs as J
 from twinscore.operators import measurements as M
@@ -450,6 +451,10 @@ def eta_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.eta_buckets(read_table(spark, base_dir, "job_runs"), read_table(spark, base_dir, "job_requests"))
 
 
+def eta_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Y.eta_accuracy(read_table(spark, base_dir, "job_runs"))
+
+
 def preflight_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     path = table_path(base_dir, "scored_events")
     ok = declared_schema_matches(spark, path, SCORED_EVENTS)
@@ -490,3 +495,7 @@ def measurement_cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 def rerun_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.run_in_shared_dir(R.rerun_validation, spark, base_dir)
+
+
+def publish_hub_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.run_in_shared_dir(R.publish_hub_versions, spark, base_dir)

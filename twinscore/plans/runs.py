@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinscore.functions import columns as C
 from twinscore.operators import diagnostics as D
 from twinscore.operators import hub as H
 from twinscore.operators import measurements as M
@@ -23,6 +24,7 @@ from twinscore.operators import two_table as W
 from twinscore.operators import validation as V
 from twinscore.session import shared_dir
 from twinscore.sources.sinks import publish_csv, publish_table
+from twinscore.sources.versions import VersionedResult
 from twinscore.sources.tables import read_optional_table, read_required_table, read_table
 
 log = logging.getLogger(__name__)
@@ -129,3 +131,26 @@ def rerun_validation(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
 def run_in_shared_dir(run, spark: SparkSession, base_dir: str) -> DataFrame:
     """Run ``run`` with a fresh output folder under the cluster's shared checkpoint folder."""
     return run(spark, base_dir, shared_dir(spark, run.__name__))
+
+
+def publish_hub_versions(spark: SparkSession, base_dir: str, out_dir: str, keep: int = 2) -> DataFrame:
+    """Publish the alert hub as the view ``alert_hub_versions`` after every month of loaded events.
+
+    Each month is turned into hub rows once and staged; a version holds all months
+    so far.  Returned: the versions left, with their rows and alerts.
+    """
+    events, thresholds = read_table(spark, base_dir, "scored_events"), read_table(spark, base_dir, "segment_thresholds")
+    month = F.trunc(C.utc_date("loaded_at"), "month")
+    hub = VersionedResult(spark, "alert_hub_versions", keep, out_dir)
+    loaded = None
+    for (first,) in events.filter("loaded_at is not null").select(month.alias("m")).distinct().orderBy("m").collect():
+        rows = hub.stage(H.build_alert_hub(events.filter(month == F.lit(first)), thresholds))
+        loaded = rows if loaded is None else loaded.unionByName(rows)
+        hub.publish(loaded, first)
+    hub.clear_staged()
+    left = spark.createDataFrame([], "version date, rows long, a_alerts long, b_alerts long, is_current boolean")
+    for version in hub.versions:
+        left = left.unionByName(hub.read(version).agg(
+            F.lit(version).alias("version"), F.count("*").alias("rows"), C.count_if(F.col("a_alert") == 1).alias("a_alerts"),
+            C.count_if(F.col("b_alert") == 1).alias("b_alerts"), F.lit(version == list(hub.versions)[-1]).alias("is_current")))
+    return left

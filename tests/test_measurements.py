@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from twinscore.operators import measurements as M
+from twinscore.operators.narrowing import medians_by_counting
 
 HEADER = "Level\tT4\tT3\tT3adjusted\tT4adjusted"
 # Made-up packed lines: data, blank lines, a repeated header, #N/A, missing level, repeats.
@@ -67,6 +71,18 @@ def test_statistics_match_pandas(spark):
     cross = M.compare_stats(M.describe_full(rows), M.describe_quartiles(rows)).collect()
     assert len(cross) == 6 * len(M.FIELDS)
     assert all(r["abs_diff"] is None or r["abs_diff"] < 1e-9 for r in cross)
+    # A value that only one table has seen shows up.
+    damaged = rows.unionByName(rows.limit(1).withColumn("t3", F.lit(-99.0)))
+    cross = M.compare_stats(M.describe_full(rows), M.describe_quartiles(damaged)).filter("column = 't3'").collect()
+    assert {r["stat"] for r in cross if r["abs_diff"] > 0} >= {"count", "mean", "std", "min"}
+
+
+@pytest.mark.parametrize("values", [[1.0], [1.0, 2.0], [5.0] * 9 + [7.0], [-1e308, 1e308, 3.0], [2.0 ** -k for k in range(200)],
+                                    [0.1 * k for k in range(1000)], [float("-inf"), 1.0, 2.0, float("inf")]])
+def test_medians_by_counting(spark, values):
+    frame = spark.createDataFrame([(v,) for v in values], "value double").selectExpr("'k' as key", "value", "1L as n")
+    assert [tuple(r) for r in medians_by_counting(frame).collect()] == [("k", statistics.median(values))]
+    assert medians_by_counting(frame.limit(0)).isEmpty()
 
 
 def test_duplicate_rows_match_pandas(spark):

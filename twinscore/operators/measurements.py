@@ -9,10 +9,10 @@ repeats.
 
 Group means are one partial aggregation per level, shipped back to the rows as
 a size-checked broadcast (levels are few and large, so a window per level
-would put a whole level in one task).  Medians, modes and quartiles are exact:
-quartiles and medians come from the distributed global sort
-(``positions.exact_quantiles``), modes from value counts ranked with a partial
-top-1 per column.
+would put a whole level in one task).  Medians, modes and quartiles are exact.
+The two statistics tables are computed in different ways, as each checks the
+other: one from counts of the values, narrowed down to the median; the other
+from Spark's own aggregates and a distributed global sort.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinscore.operators.positions import exact_quantiles
+from twinscore.operators.narrowing import medians_by_counting
+from twinscore.operators.positions import checkpoint_shared, exact_quantiles
 from twinscore.operators.small import broadcast_if_small
 
 # Header text of the packed file; a line equal to it is not data.
@@ -74,28 +75,18 @@ def _long_values(rows: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _moments(rows: DataFrame, cols: list[str]) -> DataFrame:
-    """n, sum, mean, stddev, variance, min, max and distinct count per column, in one pass."""
+    """n, mean, stddev, min and max per column, in one pass."""
     aggs = []
     for c in cols:
         x = F.col(c)
-        aggs += [F.count(x).alias(f"{c}__n"), F.sum(x).alias(f"{c}__sum"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__sd"), F.var_samp(x).alias(f"{c}__var"),
+        aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__sd"),
                  F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
     wide = rows.agg(*aggs)
-    names = ["n", "sum", "mean", "sd", "var", "min", "max"]
+    names = ["n", "mean", "sd", "min", "max"]
     parts = ", ".join(f"'{c}', " + ", ".join(f"`{c}__{n}`" for n in names) for c in cols)
     return wide.selectExpr(f"stack({len(cols)}, {parts}) as (column, {', '.join(names)})")
 
 
-def _modes_and_unique(rows: DataFrame, cols: list[str]) -> DataFrame:
-    """Most frequent value per column (smallest among ties) and distinct count."""
-    counts = _long_values(rows, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    unique = counts.groupBy("column").agg(F.count(F.lit(1)).alias("unique"))
-    first = F.row_number().over(Window.partitionBy("column").orderBy(F.col("cnt").desc(), F.col("value").asc()))
-    mode = counts.withColumn("_r", first).filter(F.col("_r") == 1).select("column", F.col("value").alias("mode"))
-    return unique.join(mode, "column")
-
-
 def _columns_frame(rows: DataFrame, cols: list[str]) -> DataFrame:
     names = ", ".join(f"('{c}')" for c in cols)
     return rows.sparkSession.sql(f"select * from values {names} as t(column)")
@@ -104,45 +95,40 @@ def _columns_frame(rows: DataFrame, cols: list[str]) -> DataFrame:
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def column_stats(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
-    """One row per column with moments, exact interpolated quartiles, mode and distinct count.
+def describe_full(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
+    """Per column: n, sum, mean, median, mode, stddev, variance, min, max, range, unique.
 
-    Both statistics tables select from this frame, so the exact quartile sort
-    runs once for the two of them.
+    Everything follows from how often each value occurs: the spread in a second
+    pass around the mean, the median by counting passes.  ``describe_quartiles``
+    goes another way, so that each table checks the other.
     """
     cols = list(cols)
-    moments = _moments(rows, cols)
-    quart = exact_quantiles(_long_values(rows, cols), ["column"], "value", QUARTILES, interpolate=True)
-    modes = _modes_and_unique(rows, cols)
-    return (_columns_frame(rows, cols).join(moments, "column", "left")
-            .join(quart, "column", "left").join(modes, "column", "left"))
-
-
-def full_from_stats(stats: DataFrame) -> DataFrame:
-    """The full descriptive table from ``column_stats`` (median = interpolated middle)."""
-    empty = F.col("n") == 0
-    return stats.select(
-        "column", F.col("n").cast("long").alias("n"),
-        F.when(~empty, F.col("sum")).alias("sum"), "mean", F.col("q50").alias("median"), "mode",
-        F.col("sd").alias("stddev"), F.col("var").alias("variance"), "min", "max",
-        (F.col("max") - F.col("min")).alias("range"),
-        F.when(~empty, F.coalesce(F.col("unique"), F.lit(0))).cast("long").alias("unique"))
-
-
-def quartiles_from_stats(stats: DataFrame) -> DataFrame:
-    """The count / mean / std / quartiles table from ``column_stats``."""
-    return stats.select("column", F.col("n").cast("long").alias("count"), "mean",
-                        F.col("sd").alias("std"), "min", "q25", "q50", "q75", "max")
-
-
-def describe_full(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
-    """Per column: n, sum, mean, median, mode, stddev, variance, min, max, range, unique."""
-    return full_from_stats(column_stats(rows, cols))
+    counts = checkpoint_shared(_long_values(rows, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    value, n = F.col("value"), F.col("n")
+    totals = counts.groupBy("column").agg(F.sum("n").alias("n"), F.sum(value * n).alias("sum"), F.min("value").alias("min"),
+                                          F.max("value").alias("max"), F.count("*").alias("unique"))
+    totals = checkpoint_shared(totals.withColumn("mean", F.col("sum") / F.col("n")))  # one row per column
+    squares = (counts.join(F.broadcast(totals.select("column", "mean")), "column")
+               .groupBy("column").agg(F.sum(n * (value - F.col("mean")) * (value - F.col("mean"))).alias("_squares")))
+    first = F.row_number().over(Window.partitionBy("column").orderBy(F.col("n").desc(), "value"))
+    modes = counts.withColumn("_r", first).filter("_r = 1").select("column", F.col("value").alias("mode"))
+    medians = medians_by_counting(counts.withColumnRenamed("column", "key")).withColumnRenamed("key", "column")
+    stats = _columns_frame(rows, cols)
+    for part in (totals, squares, modes, medians):
+        stats = stats.join(part, "column", "left")
+    variance = F.try_divide("_squares", F.col("n") - 1)
+    return stats.select("column", F.coalesce("n", F.lit(0)).alias("n"), "sum", "mean", "median", "mode",
+                        F.sqrt(variance).alias("stddev"), variance.alias("variance"), "min", "max",
+                        (F.col("max") - F.col("min")).alias("range"), "unique")
 
 
 def describe_quartiles(rows: DataFrame, cols: list[str] = FIELDS) -> DataFrame:
     """Per column: count, mean, std, min, linear-interpolated quartiles, max."""
-    return quartiles_from_stats(column_stats(rows, cols))
+    cols = list(cols)
+    quartiles = exact_quantiles(_long_values(rows, cols), ["column"], "value", QUARTILES, interpolate=True)
+    return (_columns_frame(rows, cols).join(_moments(rows, cols), "column", "left").join(quartiles, "column", "left")
+            .select("column", F.col("n").cast("long").alias("count"), "mean", F.col("sd").alias("std"), "min",
+                    "q25", "q50", "q75", "max"))
 
 
 COMPARED_STATS = [("count", "n", "count"), ("mean", "mean", "mean"), ("std", "stddev", "std"),
@@ -232,10 +218,12 @@ DESCRIBE_QUARTILES_SQL = _STATS_SQL + """
 select "column", n as count, mean, sd as std, mn as min, q25, q50, q75, mx as max from st"""
 
 COMPARE_STATS_SQL = _STATS_SQL + """
-, f as (select "column", 'count' as stat, n::double as full_value, n::double as quartile_value from st
-        union all select "column", 'mean', mean, mean from st
-        union all select "column", 'std', sd, sd from st
-        union all select "column", 'min', mn, mn from st
-        union all select "column", 'max', mx, mx from st
-        union all select "column", 'median', q50, q50 from st)
-select *, abs(full_value - quartile_value) as abs_diff from f"""
+, f as (select "column", count(value) as n, sum(value) / count(value) as mean, sqrt(var_samp(value)) as sd,
+               quantile_disc(value, 0.0) as mn, quantile_disc(value, 1.0) as mx, median(value) as md
+        from cols left join l using ("column") group by 1),
+  pairs as (select f."column", unnest([{'s': 'count', 'a': f.n::double, 'b': st.n::double}, {'s': 'mean', 'a': f.mean, 'b': st.mean},
+                                      {'s': 'std', 'a': f.sd, 'b': st.sd}, {'s': 'min', 'a': f.mn, 'b': st.mn},
+                                      {'s': 'max', 'a': f.mx, 'b': st.mx}, {'s': 'median', 'a': f.md, 'b': st.q50}]) as x
+           from f join st using ("column"))
+select "column", x.s as stat, x.a::double as full_value, x.b::double as quartile_value, abs(x.a - x.b)::double as abs_diff
+from pairs"""

@@ -404,7 +404,7 @@ def describe_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = impute_group_mean(spark, base_dir)
+    rows = checkpoint_shared(impute_group_mean(spark, base_dir))
     return M.compare_stats(M.describe_full(rows), M.describe_quartiles(rows))
 
 
@@ -466,7 +466,7 @@ def substring_position(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def matmul(spark: SparkSession, base_dir: str) -> DataFrame:
-    a = X.sparse_entries(read_table(spark, base_dir, "lineitem"))
+    a = checkpoint_shared(X.sparse_entries(read_table(spark, base_dir, "lineitem")))
     return X.matmul(a, a)
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from twinscore.llm import alignment
 
@@ -28,7 +29,9 @@ def test_groups_and_links_against_sets(docs, monkeypatch, share):
     texts = [None, "", " ", "▁x", "x" * 3000, " " * 50, *(" ".join(r.choices(words, k=r.randint(1, 60))) for _ in range(40))]
     texts += texts[:20]
     files = alignment.read_tokenizers()
-    a, b, a_bytes, b_bytes = alignment._load(files)
+    a = Tokenizer.from_buffer(files[0])
+    a.encode_special_tokens = True
+    _, b, a_bytes, b_bytes = alignment._load(files)
     want, linked = [], []
     for text in texts:
         plain = (" " + text).encode() if text else b""

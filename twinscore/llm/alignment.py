@@ -1,7 +1,7 @@
 """How the tokens of two tokenizers line up in the same texts, and which tokens correspond.
 
-Tokenizer A is a byte-level BPE and encodes a space and the text; tokenizer B works
-on pieces and adds that space itself.  Both give the same bytes, cut at different
+Tokenizer A is a byte-level BPE whose ids follow the order of its merges, and
+encodes a space and the text; tokenizer B works on pieces and adds that space itself.  Both give the same bytes, cut at different
 places.  Places where both end a token are found by divide and conquer: a shared end
 near the middle of an interval is located by bisection among B's ends, and both
 halves are searched on.  An interval without one is a group of tokens that only
@@ -18,7 +18,9 @@ count as documents of their own.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import json
 import os
 from collections.abc import Sequence
 from functools import lru_cache
@@ -28,9 +30,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from twinscore.llm.texts import map_texts, read_texts
+from twinscore.llm.tokens import encode
 from twinscore.session import shared_dir
 
 FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -61,14 +63,15 @@ def _byte_letters() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def _load(files: tuple[bytes, bytes]):
-    """Both tokenizers, and the bytes of each of their tokens."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    a = Tokenizer.from_buffer(files[0])
-    a.encode_special_tokens = True
-    letters = _byte_letters()
-    a_bytes = [b""] * a.get_vocab_size()
-    for token, i in a.get_vocab().items():
+    """The ranks of tokenizer A, tokenizer B, and the bytes of each of their tokens."""
+    model, letters = json.loads(files[0])["model"], _byte_letters()
+    a_bytes = [b""] * len(model["vocab"])
+    for token, i in model["vocab"].items():
         a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    if any(model["vocab"][token] != 256 + k for k, token in enumerate(merged)):
+        raise ValueError("the ids of a byte-level tokenizer have to follow its merges")
+    a = b"\n".join(b"%s %d" % (base64.b64encode(x), i) for i, x in enumerate(a_bytes[:256 + len(merged)]))
     b = sentencepiece.SentencePieceProcessor(model_proto=files[1])
     pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
@@ -114,7 +117,7 @@ def _align(files: tuple[bytes, bytes]):
     def tokens(text):
         if text:
             plain = (" " + text).encode()
-            ids = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text, num_threads=1)
+            ids = encode(a, " " + text), b.encode(text, num_threads=1)
             if all(b"".join([table[i] for i in x]) == plain for x, table in zip(ids, (a_bytes, b_bytes))):
                 return ids
         return [], []
@@ -141,9 +144,12 @@ def _align(files: tuple[bytes, bytes]):
         line[np.arange(len(b_ids)) + (cuts + 1)[b_group]] = b_written + b_ids + b_last * len(b_bytes)
 
         # A link is a stretch of bytes between neighbouring ends of any side.
-        ends = np.union1d(a_ends, b_ends)
-        a_at = np.searchsorted(a_ends, ends)
-        pairs = a_ids[a_at] * len(b_bytes) + b_ids[np.searchsorted(b_ends, ends)]
+        order = np.argsort(np.concatenate([a_ends, b_ends]), kind="stable")  # merges the two
+        from_a = order < len(a_ends)
+        ends = np.concatenate([a_ends, b_ends])[order]
+        first = np.concatenate([[True], ends[1:] != ends[:-1]])
+        a_at = (np.cumsum(from_a) - from_a)[first]
+        pairs = a_ids[a_at] * len(b_bytes) + b_ids[(np.cumsum(~from_a) - ~from_a)[first]]
         a_to, b_to = np.cumsum(n_a), np.cumsum(n_b)
         links_to = np.searchsorted(a_at, a_to)
         n_groups = np.diff(np.searchsorted(cuts, a_to), prepend=0)

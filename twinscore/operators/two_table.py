@@ -10,7 +10,7 @@ in the same step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinscore.functions import columns as C
@@ -134,6 +134,53 @@ def mismatch_case_file(hub: DataFrame, features: DataFrame) -> DataFrame:
     return sides.select("lifecycle_id", "feature", a, b, finding.alias("finding"), "live_margin", "fraud")
 
 
+def join_side_feeds(conformed: DataFrame) -> DataFrame:
+    """Every live score with the candidate score that was current at its time, and candidate scores without a live one.
+
+    Both feeds go through one window per transaction, a handful of rows each.
+    """
+    a = _side("A") & F.col("event_ts").isNotNull()
+    order = [F.col(c).asc_nulls_first() for c in ("event_ts", "side", "raw_x1000", "mt_x1000")]
+    txn = Window.partitionBy("lifecycle_id")
+    current = F.last(F.when(a, F.struct("event_ts", "raw_x1000", "mt_x1000")), ignorenulls=True).over(
+        txn.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = conformed.withColumn("_live", F.max(_side("B")).over(txn)).withColumn("_a", current)
+    live = _side("B")
+    status = F.when(~live, "CANDIDATE_ONLY").when(F.col("_a").isNull(), "LIVE_ONLY").otherwise("PAIRED")
+
+    def of_live(c):
+        return F.when(live, F.col(c))
+    own = F.struct("event_ts", "raw_x1000", "mt_x1000")
+    return (rows.filter(live | ~F.col("_live"))
+            .withColumn("_a", F.when(~live, own).when(F.col("event_ts").isNotNull(), F.col("_a")))
+            .select("lifecycle_id", "segment", "fraud", F.col("_a.event_ts").alias("a_event_ts"),
+                    F.col("_a.raw_x1000").alias("a_raw"), F.col("_a.mt_x1000").alias("a_mt"),
+                    of_live("event_ts").alias("b_event_ts"), of_live("raw_x1000").alias("b_raw"),
+                    of_live("mt_x1000").alias("b_mt"), status.alias("status")))
+
+
+def feature_name_check(features: DataFrame) -> DataFrame:
+    """For each candidate feature, the live feature that has the same values, whatever its name.
+
+    Values meet within their transaction, so a common value makes no large group.
+    """
+    values = (features.select("lifecycle_id", "side", "feature", C.nan_to_null("value").alias("value"))
+              .filter("value is not null").groupBy("lifecycle_id", "side", "feature").agg(F.max("value").alias("value")))
+    candidate, live = (values.filter(_side(s)).select("lifecycle_id", F.col("feature").alias(f"{s}_feature"),
+                                                      F.col("value").alias(s)) for s in ("candidate", "live"))
+    agreeing = (candidate.join(live, "lifecycle_id").groupBy("candidate_feature", "live_feature")
+                .agg(F.count("*").alias("shared"), C.count_if(F.col("candidate") == F.col("live")).alias("agreeing")))
+    first = F.row_number().over(Window.partitionBy("candidate_feature").orderBy(F.col("agreeing").desc(), "live_feature"))
+    best = agreeing.filter("agreeing > 0").withColumn("_r", first).filter("_r = 1").drop("_r")
+    found = candidate.select("candidate_feature").distinct().join(best, "candidate_feature", "left")
+    rest = live.select("live_feature").distinct().join(best, "live_feature", "left_anti")
+    finding = (F.when(F.col("candidate_feature").isNull(), "LIVE_ONLY").when(F.col("live_feature").isNull(), "UNMATCHED")
+               .when(F.col("live_feature") == F.col("candidate_feature"), "SAME_NAME").otherwise("RENAMED"))
+    return (found.unionByName(rest, allowMissingColumns=True)
+            .select("candidate_feature", "live_feature", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("shared", "agreeing")],
+                    C.ratio(F.col("agreeing"), F.col("shared")).alias("agree_rate"), finding.alias("finding")))
+
+
 # ---- plain-SQL statements (DuckDB) ---------------------------------------------------------------
 
 def _truthy_sql(x: str) -> str:
@@ -233,3 +280,36 @@ select t.lifecycle_id, feature, candidate_value, live_value,
             when candidate_value is null then 'CANDIDATE_MISSING' when live_value is null then 'LIVE_MISSING'
             when candidate_value = live_value then 'SAME' else 'DIFFERENT' end as finding, live_margin, fraud
 from t left join f on t.lifecycle_id = f.lifecycle_id""")
+
+
+JOIN_SIDE_FEEDS_SQL = CONFORMED_SIDES_SQL + """
+, b as (select *, row_number() over () as n from conf where side = 'B'),
+  p as (select b.n, a.event_ts, a.raw_x1000, a.mt_x1000,
+               row_number() over (partition by b.n order by a.event_ts desc, a.raw_x1000 desc nulls last,
+                                                            a.mt_x1000 desc nulls last) as r
+        from b join conf a on a.side = 'A' and a.lifecycle_id = b.lifecycle_id and a.event_ts <= b.event_ts)
+select b.lifecycle_id, b.segment, b.fraud, p.event_ts as a_event_ts, p.raw_x1000 as a_raw, p.mt_x1000 as a_mt,
+       b.event_ts as b_event_ts, b.raw_x1000 as b_raw, b.mt_x1000 as b_mt,
+       case when p.n is null then 'LIVE_ONLY' else 'PAIRED' end as status
+from b left join p on p.n = b.n and p.r = 1
+union all
+select lifecycle_id, segment, fraud, event_ts, raw_x1000, mt_x1000, null, null, null, 'CANDIDATE_ONLY'
+from conf where side = 'A' and lifecycle_id not in (select lifecycle_id from b)"""
+
+FEATURE_NAME_CHECK_SQL = """
+with v as (select lifecycle_id, side, feature, max(value) as value from txn_features
+           where value is not null and not isnan(value) group by all),
+     p as (select c.feature as candidate_feature, l.feature as live_feature, count(*) as shared,
+                  count(*) filter (where c.value = l.value) as agreeing
+           from v c join v l using (lifecycle_id) where c.side = 'candidate' and l.side = 'live' group by all),
+     b as (select * from p where agreeing > 0
+           qualify row_number() over (partition by candidate_feature order by agreeing desc, live_feature) = 1),
+     f as (select c.feature as candidate_feature, b.* exclude (candidate_feature)
+           from (select distinct feature from v where side = 'candidate') c left join b on b.candidate_feature = c.feature
+           union all select null, feature, null, null from (select distinct feature from v where side = 'live')
+           where feature not in (select live_feature from b))
+select candidate_feature, live_feature, coalesce(shared, 0) as shared, coalesce(agreeing, 0) as agreeing,
+       agreeing / shared as agree_rate,
+       case when candidate_feature is null then 'LIVE_ONLY' when live_feature is null then 'UNMATCHED'
+            when candidate_feature = live_feature then 'SAME_NAME' else 'RENAMED' end as finding
+from f"""

@@ -13,6 +13,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from twinscore.operators import allocation as A
+from twinscore.operators import cases as K
 from twinscore.operators import diagnostics as D
 from twinscore.operators import examples as E
 from twinscore.operators import history as Y
@@ -21,6 +22,7 @@ from twinscore.operators import jobs as J
 from twinscore.operators import measurements as M
 from twinscore.operators import overlap as O
 from twinscore.operators import parity as P
+from twinscore.operators import score_ranks as S
 from twinscore.operators import tables as X
 from twinscore.operators import thresholds as L
 from twinscore.operators import two_table as W
@@ -380,6 +382,31 @@ def mismatch_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- measurements ---------------------------------------------------------------------------
 
 
+def score_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.score_auc(hub_rows(spark, base_dir))
+
+
+def matched_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.matched_thresholds(hub_rows(spark, base_dir))
+
+
+def alert_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.alert_cases(hub_rows(spark, base_dir))
+
+
+def feature_name_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.feature_name_check(read_table(spark, base_dir, "txn_features"))
+
+
+def job_load_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.job_load_by_hour(read_table(spark, base_dir, "job_runs"))
+
+
+@_published
+def join_side_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.join_side_feeds(conformed_sides(spark, base_dir))
+
+
 def packed_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed measurement rows; the view ``measurement_line_report`` tells how many lines were dropped and why."""
     lines = read_table(spark, base_dir, "measurement_lines")
@@ -499,3 +526,7 @@ def rerun_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_hub_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.run_in_shared_dir(R.publish_hub_versions, spark, base_dir)
+
+
+def score_mismatch_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.run_in_shared_dir(R.score_mismatch_run, spark, base_dir)

@@ -11,6 +11,7 @@ per written table: name, path and row count, counted from the written files.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from twinscore.functions import columns as C
 from twinscore.operators import diagnostics as D
 from twinscore.operators import hub as H
 from twinscore.operators import measurements as M
+from twinscore.operators import mismatch as N
 from twinscore.operators import overlap as O
 from twinscore.operators import two_table as W
 from twinscore.operators import validation as V
@@ -154,3 +156,29 @@ def publish_hub_versions(spark: SparkSession, base_dir: str, out_dir: str, keep:
             F.lit(version).alias("version"), F.count("*").alias("rows"), C.count_if(F.col("a_alert") == 1).alias("a_alerts"),
             C.count_if(F.col("b_alert") == 1).alias("b_alerts"), F.lit(version == list(hub.versions)[-1]).alias("is_current")))
     return left
+
+
+# The period that a parity run covers unless it is given another one: all of it.
+FIRST, LAST = datetime(1970, 1, 1, tzinfo=timezone.utc), datetime(2100, 1, 1, tzinfo=timezone.utc)
+
+
+def score_mismatch_run(spark: SparkSession, base_dir: str, out_dir: str, lo: datetime = FIRST, hi: datetime = LAST,
+                       tol: float = 0.0) -> DataFrame:
+    """Compare whole-number scores over a period and publish every table of the parity report.
+
+    The row-level scores are staged once for all of them.  Returned: agreement
+    overall, per segment and per hour.
+    """
+    hub = H.build_alert_hub(read_table(spark, base_dir, "scored_events"), read_table(spark, base_dir, "segment_thresholds"))
+    rows = spark.read.parquet(publish_table(N.rounded_scores(hub, lo, hi), "parity_rows", out_dir))
+    rates = spark.read.parquet(publish_table(N.agreement_by_section(rows, tol), "parity_rates", out_dir))
+    for section in ("OVERALL", "SEGMENT", "HOUR"):
+        publish_table(rates.filter(F.col("section") == section), f"parity_rates_{section.lower()}", out_dir)
+    publish_table(N.matching_examples(rows, tol=tol), "parity_matches", out_dir)
+    for gap in ("raw_gap", "mt_gap"):
+        publish_table(N.largest_gaps(rows, gap, tol=tol), f"parity_largest_{gap}", out_dir)
+    publish_table(N.gap_histogram(rows), "parity_gap_histogram", out_dir)
+    publish_table(N.incomparable_rows(rows), "parity_null_audit", out_dir)
+    widest = rows.withColumn("gap", F.greatest("raw_gap", "mt_gap")).filter("gap is not null")
+    publish_csv(N.largest_gaps(widest, "gap", 5000, -1.0), "parity_extract", out_dir)
+    return rates

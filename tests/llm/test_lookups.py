@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from twinscore.llm import lookups, simhash
+from twinscore.llm import lookups, simhash, urls
 
 
 @pytest.mark.parametrize("blocks", [lookups.MAX_BLOCKS, 1])
@@ -21,9 +21,19 @@ def test_no_row_with_an_entry_is_missed(spark, monkeypatch, blocks):
     assert some.isEmpty() and none.count() == 20_001
 
 
-def test_a_fingerprint_of_most_rows_is_not_one_task(docs):
+def by_fingerprint(frame):
+    return simhash.near_duplicate_groups(frame)
+
+
+def by_host(frame):
+    rules = frame.sparkSession.createDataFrame(urls.RULES, "verdict string, host string, path string")
+    return urls.judge_urls(frame.withColumn("url", F.concat(F.lit("a://b.net/es/"), F.col("text"))), rules)
+
+
+@pytest.mark.parametrize("run", [by_fingerprint, by_host])
+def test_a_key_of_most_rows_is_not_one_task(docs, run):
     frame = docs(["one and the same text", *map(str, range(50))]).selectExpr("*", "explode(sequence(1, 1 + 99 * int(doc_id = 0)))")
-    groups = simhash.near_duplicate_groups(frame)
+    groups = run(frame)
     assert groups.count() == 150
     final = groups._jdf.queryExecution().executedPlan()
     groups.collect()

@@ -263,6 +263,14 @@ def test_leaks_are_found_and_clean_texts_left(docs, spark):
     assert sorted(r["doc_id"] for r in decontamination.without_leaks(docs(texts), benchmark).collect()) == [0, 4, 5]
 
 
+def test_copies_of_many_short_items_are_found(docs, spark):
+    items = [(i, words(15 + i % 6, 5000 + i, "abcde")) for i in range(600)]
+    texts = [f"{words(i % 40, i)} {text} {words(30, 900 + i)}" for i, text in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs(texts), benchmark).collect()}
+    assert got >= {(i, i) for i, _ in items}
+
+
 def test_scores_and_exact_baseline(docs):
     frame = docs([*ODD, *(words(200, i % 40) for i in range(60))])
     training = frame.filter("doc_id % 5 <> 1")

@@ -35,7 +35,10 @@ from twinscore.llm.texts import hash_words, map_texts, read_texts, summarise_tex
 
 FEATURES = 1 << 18
 WINDOW = 32
+
+# Latent directions: so many, or one for every four items of a block.
 RANK = 128
+ITEMS_PER_DIRECTION = 4
 MIN_COSINE = 0.6
 
 # Least share of a passage's squared word weights that falls on words of the benchmark.
@@ -147,34 +150,45 @@ def latent_basis(items: DataFrame, idf: np.ndarray, rank: int = RANK, text_col:
 
 @dataclass
 class LatentIndex:
-    """What a task needs: word weights, latent vectors of words and of item passages, and the items' words."""
+    """What a task needs: word weights, latent vectors of words and of item passages, and the items' words.
+
+    ``posted`` and ``weights`` list the passages with each word and its weight there; ``posts`` is where its list starts.
+    """
     idf: np.ndarray
     row_of: np.ndarray
     words: np.ndarray
     passages: np.ndarray
+    posts: np.ndarray
+    posted: np.ndarray
+    weights: np.ndarray
     item_of: np.ndarray
     items: list[tuple[int, np.ndarray, np.ndarray]]
 
 
 def build_index(items: DataFrame, idf: np.ndarray, rank: int = RANK) -> LatentIndex:
     """Index of a block of items (item_id, text)."""
-    features, basis = latent_basis(items, idf, rank)
+    features, basis = latent_basis(items, idf, max(rank, items.count() // ITEMS_PER_DIRECTION))
     row_of = np.zeros(FEATURES, np.int32)
     row_of[features] = np.arange(1, len(features) + 1)
     words = np.concatenate([np.zeros((1, basis.shape[1]), np.float32), basis * idf[features, None]])
-    kept, passages, item_of = [], [], []
+    kept, passages, item_of, held = [], [], [], [(np.empty(0, np.int64), np.empty(0, np.float32), np.empty(0, np.int64))]
     for r in items.filter("trim(text) <> ''").orderBy("item_id", "text").collect():  # BLOCK_ITEMS rows at most
         ids, _ = _features(pa.array([r["text"]]))
         if not len(ids):
             continue
         answer, _ = _features(pa.array([[s for s in re.split(r"[.!?]\s+|\n", r["text"]) if s.strip()][-1]]))
         for p in _passages(ids):
+            f, w = _row(p, idf)
+            held.append((row_of[f], w, np.full(len(f), len(passages))))
             passages.append(words[row_of[p]].sum(axis=0))
             item_of.append(len(kept))
         kept.append((r["item_id"], ids, answer))
     vectors = np.array(passages, np.float32).reshape(-1, words.shape[1])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return LatentIndex(idf, row_of, words, vectors, np.array(item_of, np.int64), kept)
+    row, weight, passage = (np.concatenate(x) for x in zip(*held))
+    order = np.argsort(row, kind="stable")
+    posts = np.searchsorted(row[order], np.arange(len(words) + 1))
+    return LatentIndex(idf, row_of, words, vectors, posts, passage[order], weight[order], np.array(item_of, np.int64), kept)
 
 
 def common_share(wanted: np.ndarray, text: np.ndarray) -> float:
@@ -190,6 +204,21 @@ def common_share(wanted: np.ndarray, text: np.ndarray) -> float:
     return (len(wanted) - free.bit_count()) / max(1, len(wanted))
 
 
+def _plain_cosines(rows: np.ndarray, idf: np.ndarray, index: LatentIndex) -> np.ndarray:
+    """TF-IDF cosine of passages (known words and their weights, 0 for none) with every item passage, or a little more.
+
+    A word's repeats count singly in the passage's norm, which can only raise the cosine.
+    """
+    text, place = np.nonzero(rows)
+    row, weight = rows[text, place], idf[text, place]
+    sizes = index.posts[row + 1] - index.posts[row]
+    at = np.repeat(index.posts[row] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    cell = np.repeat(text, sizes) * len(index.passages) + index.posted[at]
+    dots = np.bincount(cell, index.weights[at] * np.repeat(weight, sizes), len(rows) * len(index.passages))
+    norms = np.sqrt(np.bincount(text, weight.astype(np.float64) ** 2, len(rows)))
+    return dots.reshape(len(rows), -1) / np.maximum(norms, 1e-9)[:, None]
+
+
 def _candidates(ids: np.ndarray, starts: np.ndarray, index: LatentIndex, min_cosine: float
                 ) -> Iterator[tuple[int, int, int]]:
     """Text number, first word and item number of every passage near an item."""
@@ -201,6 +230,7 @@ def _candidates(ids: np.ndarray, starts: np.ndarray, index: LatentIndex, min_cos
     end = np.minimum(at + WINDOW, starts[text_of + 1])
     weight = index.idf[ids].astype(np.float64) ** 2
     rows = np.append(index.row_of[ids], 0)  # the last one fills up short passages
+    weights = np.append(index.idf[ids], 0)
     whole = np.concatenate([[0], np.cumsum(weight)])
     known = np.concatenate([[0], np.cumsum(weight * (rows[:-1] > 0))])
     likely = np.flatnonzero(known[end] - known[at] > MIN_KNOWN * (whole[end] - whole[at]))
@@ -210,7 +240,8 @@ def _candidates(ids: np.ndarray, starts: np.ndarray, index: LatentIndex, min_cos
         words[words >= end[some, None]] = len(ids)
         latent = index.words[rows[words]].sum(axis=1)
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        for i, p in np.argwhere(latent @ index.passages.T >= min_cosine):
+        plain = _plain_cosines(rows[words], weights[words], index)
+        for i, p in np.argwhere(np.maximum(latent @ index.passages.T, plain) >= min_cosine):
             yield int(text_of[some[i]]), int(at[some[i]]), int(index.item_of[p])
 
 

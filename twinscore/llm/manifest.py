@@ -176,13 +176,14 @@ def prove_rows(leaves: DataFrame, group_col: str, id_col: str, leaf_col: str = "
                                             (F.col("_pos") - 1).alias("rank"), item.alias("item")), levels)
     none = F.array().cast("array<string>")
     across = (top[0].join(paths_above(top, roots.select("tree", none.alias("above")), levels), ["tree", "block", "whole"])
-              .select("above", F.explode(F.arrays_zip("items", _siblings(levels).alias("own"))).alias("x"))
-              .select(F.col("x.items.group").alias("tree"), F.concat("x.own", "above").alias("above")))
+              .join(F.broadcast(roots), "tree")  # one row
+              .select("root", "above", F.explode(F.arrays_zip("items", _siblings(levels).alias("own"))).alias("x"))
+              .select("root", F.col("x.items.group").alias("tree"), F.concat("x.own", "above").alias("above")))
     across = checkpoint_shared(across)
     checked = (tiers[0].join(paths_above(tiers, across, levels), ["tree", "block", "whole"])
                .select("tree", F.explode(F.arrays_zip("items", _checks(levels).alias("check"))).alias("x")))
-    return (checked.join(broadcast_if_small(subroots.withColumnRenamed("root", "subroot")), "tree")
-            .crossJoin(F.broadcast(roots.select("root")))  # one row
+    subroots = subroots.withColumnRenamed("root", "subroot").join(across.select("tree", "root"), "tree")
+    return (checked.join(broadcast_if_small(subroots), "tree")
             .select(F.col("x.items._id").alias(id_col), F.col("x.items.digest").alias("leaf"), "subroot", "root",
                     F.col("x.check.proof").alias("proof_sha256"), F.col("x.check.folded").alias("folded_root")))
 

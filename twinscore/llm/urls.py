@@ -5,7 +5,8 @@ path.  Expansions meet the rules on a short prefix of their SHA-256 digest; the
 full digest then confirms the match, and the longest rule wins (of two equally
 long ones, the blocking one).  Many URLs share a host and directory, so each
 such pair is expanded once and its verdict joined back: a host that holds a
-third of all rows costs one expansion, and Spark splits its rows in the join.
+third of all rows costs one expansion.  The verdicts are stored before the join, so
+that Spark knows their size and broadcasts them, or splits a pair with very many rows.
 
 Everything runs in the SQL engine.  Defined results: a null URL, or one without
 ``://``, has empty host and path, no rule, and the default verdict; repeated
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinscore.llm.texts import read_texts
+from twinscore.session import shared_dir
 
 DEFAULT_VERDICT = "allow"
 PREFIX_DIGITS = 8
@@ -74,7 +76,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
              .groupBy("host", "_dir")
              .agg(F.max(F.struct(F.length("rule").alias("n"), "verdict", "rule")).alias("best"))
              .select("host", "_dir", "best.rule", "best.verdict"))
-    return (keyed.join(found, ["host", "_dir"], "left")
+    folder = shared_dir(pages.sparkSession, "urls")
+    found.write.parquet(f"{folder}/verdicts")
+    return (keyed.join(pages.sparkSession.read.parquet(f"{folder}/verdicts"), ["host", "_dir"], "left")
             .select(*parsed.columns, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")))
 
 

@@ -40,6 +40,7 @@ WINDOW = 32
 RANK = 128
 ITEMS_PER_DIRECTION = 4
 MIN_COSINE = 0.6
+MIN_CONTAINED = 0.7
 
 # Least share of a passage's squared word weights that falls on words of the benchmark.
 MIN_KNOWN = 0.25
@@ -204,19 +205,16 @@ def common_share(wanted: np.ndarray, text: np.ndarray) -> float:
     return (len(wanted) - free.bit_count()) / max(1, len(wanted))
 
 
-def _plain_cosines(rows: np.ndarray, idf: np.ndarray, index: LatentIndex) -> np.ndarray:
-    """TF-IDF cosine of passages (known words and their weights, 0 for none) with every item passage, or a little more.
-
-    A word's repeats count singly in the passage's norm, which can only raise the cosine.
-    """
+def _contained(rows: np.ndarray, index: LatentIndex) -> np.ndarray:
+    """Share of every item passage's squared weights that lies on words of each given passage (0: unknown word)."""
+    rows = np.sort(rows, axis=1)
+    rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = 0
     text, place = np.nonzero(rows)
-    row, weight = rows[text, place], idf[text, place]
+    row = rows[text, place]
     sizes = index.posts[row + 1] - index.posts[row]
     at = np.repeat(index.posts[row] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     cell = np.repeat(text, sizes) * len(index.passages) + index.posted[at]
-    dots = np.bincount(cell, index.weights[at] * np.repeat(weight, sizes), len(rows) * len(index.passages))
-    norms = np.sqrt(np.bincount(text, weight.astype(np.float64) ** 2, len(rows)))
-    return dots.reshape(len(rows), -1) / np.maximum(norms, 1e-9)[:, None]
+    return np.bincount(cell, index.weights[at] ** 2, len(rows) * len(index.passages)).reshape(len(rows), -1)
 
 
 def _candidates(ids: np.ndarray, starts: np.ndarray, index: LatentIndex, min_cosine: float
@@ -230,7 +228,6 @@ def _candidates(ids: np.ndarray, starts: np.ndarray, index: LatentIndex, min_cos
     end = np.minimum(at + WINDOW, starts[text_of + 1])
     weight = index.idf[ids].astype(np.float64) ** 2
     rows = np.append(index.row_of[ids], 0)  # the last one fills up short passages
-    weights = np.append(index.idf[ids], 0)
     whole = np.concatenate([[0], np.cumsum(weight)])
     known = np.concatenate([[0], np.cumsum(weight * (rows[:-1] > 0))])
     likely = np.flatnonzero(known[end] - known[at] > MIN_KNOWN * (whole[end] - whole[at]))
@@ -240,8 +237,8 @@ def _candidates(ids: np.ndarray, starts: np.ndarray, index: LatentIndex, min_cos
         words[words >= end[some, None]] = len(ids)
         latent = index.words[rows[words]].sum(axis=1)
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        plain = _plain_cosines(rows[words], weights[words], index)
-        for i, p in np.argwhere(np.maximum(latent @ index.passages.T, plain) >= min_cosine):
+        held = _contained(rows[words], index) >= MIN_CONTAINED
+        for i, p in np.argwhere((latent @ index.passages.T >= min_cosine) | held):
             yield int(text_of[some[i]]), int(at[some[i]]), int(index.item_of[p])
 
 

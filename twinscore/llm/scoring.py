@@ -11,10 +11,10 @@ A text is scored as its words, A-Z in lower case, with one space between and an
 end mark, so that it can be compared with the baseline, which scores the same
 words and end by their frequency.
 
-Learning takes two kinds of training texts.  All but TUNING_TEXTS of them fill
-the tables: Spark tasks count bits by context and the counts are summed, so
-every text takes part.  The others, which the tables have not seen, train
-weights and corrections online, in small steps of gradient descent.
+Learning takes two steps.  Spark tasks count bits by context over all training
+texts but about TUNING_TEXTS.  These, which the tables have not seen yet, train
+weights and corrections online, in small steps of gradient descent.  Then they are
+counted as well, so that the tables hold every training text whole.
 
 Once learnt, the cost of a byte depends on itself and the few bytes before it
 that the longest context covers, so a task computes it once and remembers it.
@@ -48,9 +48,9 @@ PREDICTORS = 5
 # Slots of a predictor's table, as a power of two.
 SLOT_BITS = 21
 
-# Texts that train the mixing weights, and the bytes taken from each.
+# Texts that train the mixing weights; of few texts, no more than this share.
 TUNING_TEXTS = 400
-TUNING_CHARS = 4_000
+TUNING_SHARE = 0.2
 
 # A word with at least one in so many tokens is looked up in each task; there are no more such words than this.
 FREQUENT_WORDS = 500_000
@@ -116,19 +116,24 @@ def _bits(keys: np.ndarray) -> np.ndarray:
     return np.stack([(keys >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)]).astype(np.float32)
 
 
+def _add_bits(counts: np.ndarray, texts: pa.Array) -> None:
+    """Count the bits of ``texts`` in ``counts`` (order x bit x slot)."""
+    keys, n = np.unique(_sequences(_normalised(texts)[0]), return_counts=True)
+    ones = _bits(keys).ravel() > 0
+    sets = [(chosen := np.flatnonzero(ones == value), n[chosen % len(n)].astype(np.float32)) for value in (False, True)]
+    for i, slots in enumerate(_slots(keys)):
+        for value, (chosen, weight) in enumerate(sets):
+            np.add.at(counts[i, value], slots.ravel()[chosen], weight)
+
+
+def _no_counts() -> np.ndarray:
+    return np.zeros((PREDICTORS, 2, 1 << SLOT_BITS), np.float32)
+
+
 def count_contexts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Per order and slot: the logistic prediction of a 1 and how sure it is (0: never seen), as float16."""
+    """How often each bit came after each context (order x bit x slot), over all texts."""
     def make():
-        counts = np.zeros((PREDICTORS, 2, 1 << SLOT_BITS), np.float32)
-
-        def add(texts):
-            keys, n = np.unique(_sequences(_normalised(texts)[0]), return_counts=True)
-            ones = _bits(keys).ravel() > 0
-            sets = [(chosen := np.flatnonzero(ones == value), n[chosen % len(n)].astype(np.float32))
-                    for value in (False, True)]
-            for i, slots in enumerate(_slots(keys)):
-                for value, (chosen, weight) in enumerate(sets):
-                    np.add.at(counts[i, value], slots.ravel()[chosen], weight)
+        counts = _no_counts()
 
         def result():
             flat = counts.transpose(0, 2, 1).reshape(-1, 2)
@@ -136,17 +141,21 @@ def count_contexts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
             for k in range(0, len(held), 100_000):
                 some = held[k:k + 100_000]
                 yield some, flat[some, 0].astype(np.int64), flat[some, 1].astype(np.int64)
-        return add, result
+        return lambda texts: _add_bits(counts, texts), result
 
     rows = (summarise_texts(docs, make, "slot int, zeros long, ones long", text_col).groupBy("slot")
-            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-            .select("slot", (F.log(F.col("ones") + 0.05) - F.log(F.col("zeros") + 0.05)).cast("float").alias("p"),
-                    F.log1p(F.col("ones") + F.col("zeros")).cast("float").alias("sure")))
-    table = np.zeros((2, PREDICTORS << SLOT_BITS), np.float16)
+            .agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")))
+    total = _no_counts()
     for batch in rows.toArrow().to_batches():  # one row per slot at most
-        slot = batch["slot"].to_numpy()
-        table[0, slot], table[1, slot] = batch["p"].to_numpy(), batch["sure"].to_numpy()
-    return table.reshape(2, PREDICTORS, -1)
+        order, slot = np.divmod(batch["slot"].to_numpy(), 1 << SLOT_BITS)
+        total[order, 0, slot], total[order, 1, slot] = batch["zeros"].to_numpy(), batch["ones"].to_numpy()
+    return total
+
+
+def predictions(counts: np.ndarray) -> np.ndarray:
+    """Per order and slot: the logistic prediction of a 1 and how sure it is (0: never seen), as float16."""
+    zeros, ones = counts[:, 0], counts[:, 1]
+    return np.stack([np.log(ones + np.float32(0.05)) - np.log(zeros + np.float32(0.05)), np.log1p(zeros + ones)]).astype(np.float16)
 
 
 def _inputs(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,22 +225,22 @@ def train_mixer(table: np.ndarray, texts: Sequence[str], rate: float = 0.003, st
 
 
 def fit_byte_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ByteModel:
-    """Learn from all texts of ``docs``; the first TUNING_TEXTS by hash train the mixer, the others the tables."""
-    order = F.xxhash64(F.lit("tuning"), id_col, text_col)
-    texts = docs.select(order.alias("h"), F.col(text_col).alias("t")).filter("t is not null")
-    chosen = texts.select("h").orderBy("h").limit(TUNING_TEXTS).agg(F.max("h"), F.count("*")).first()
-    if chosen[1] < TUNING_TEXTS or chosen[0] is None:  # few texts: a fifth of them
-        last = texts.select("h").agg(F.percentile_approx("h", 0.2, 10_000)).first()[0]
-    else:
-        last = chosen[0]
-    if last is None:
-        return ByteModel(np.zeros((2, PREDICTORS, 1 << SLOT_BITS), np.float16),
-                         np.zeros(((PREDICTORS + 1) * 8, 2 * PREDICTORS + 1), np.float32),
-                         np.zeros(((PREDICTORS + 1) * 8, _STEPS), np.float32))
-    tuning = (texts.filter(F.col("h") <= last).orderBy("h", "t").limit(TUNING_TEXTS)
-              .select(F.substring("t", 1, TUNING_CHARS).alias("t")))
-    table = count_contexts(texts.filter(F.col("h") > last), "t")
-    return train_mixer(table, [r["t"] for r in tuning.collect()])
+    """Learn from all texts of ``docs``; about TUNING_TEXTS of them, chosen by hash, train the mixer first."""
+    texts = docs.select(F.xxhash64(F.lit("tuning"), id_col, text_col).alias("h"), F.col(text_col).alias("t")).filter("t is not null")
+    n = texts.count()
+    if not n:
+        gates = (PREDICTORS + 1) * 8
+        return ByteModel(predictions(_no_counts()), np.zeros((gates, 2 * PREDICTORS + 1), np.float32),
+                         np.zeros((gates, _STEPS), np.float32))
+    steps = 1_000_000_000
+    chosen = F.pmod("h", F.lit(steps)) < int(steps * min(TUNING_SHARE, TUNING_TEXTS / n))
+    counts = count_contexts(texts.filter(~chosen), "t")
+    tuning = [r["t"] for r in texts.filter(chosen).dropDuplicates(["h"]).orderBy("h").collect()]
+    model = train_mixer(predictions(counts), tuning)
+    for text in tuning:
+        _add_bits(counts, pa.array([text]))
+    model.table = predictions(counts)
+    return model
 
 
 class CostMemory:

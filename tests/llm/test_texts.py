@@ -202,6 +202,18 @@ def test_shards_have_equal_rows_and_gapless_slots(docs):
     assert all(x == list(range(len(x))) for x in held.values())
 
 
+def test_written_shards_let_a_filter_skip_files(docs, spark, tmp_path):
+    texts = ODD * 40
+    frame = docs(texts, lang=[["de", "en", "es", "fr"][i * 7 % 4] for i in range(360)], source=[f"s{i % 9}" for i in range(360)])
+    frame = frame.union(frame.limit(1))
+    shards.write_shards(frame, f"{tmp_path}/shards", shards=12, dimensions=["lang", "source"])
+    back = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(map(str, back.select(*frame.columns).collect())) == sorted(map(str, frame.collect()))
+    assert back.groupBy("shard").count().select("count").distinct().count() <= 2
+    spans = back.groupBy(F.input_file_name()).agg(F.min("lang").alias("lo"), F.max("lang").alias("hi")).collect()
+    assert len(spans) >= 12 and sum(r["lo"] <= "en" <= r["hi"] for r in spans) <= len(spans) * 2 / 3
+
+
 # ---- learnt models
 
 def test_quality_of_held_out_texts(docs, spark):

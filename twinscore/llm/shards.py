@@ -104,6 +104,22 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, dimensions: Sequence[
     return ranked.withColumn("shard", shard).withColumn("slot", at - first).drop("_pos")
 
 
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, dimensions: Sequence[str] = tuple(DIMENSIONS),
+                 bits: int = BITS, text_col: str = "text", id_col: str = "doc_id") -> None:
+    """Write ``docs`` to the new folder ``path`` as Parquet, one folder per shard, in the order of their slots.
+
+    A file holds a run along the curve, so a filter on any of ``dimensions`` skips
+    most files.  Rows equal in id and text are written alike, each in its slot.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    places = shard_documents(docs, shards, dimensions, bits, text_col, id_col).select(
+        F.struct(id_col, "text_crc32", "size").alias("_key"), "shard", "slot")  # a null id equals a null id
+    size = (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long")
+    keyed = docs.withColumn("_key", F.struct(F.col(id_col), F.crc32(text).alias("text_crc32"), size.alias("size")))
+    (keyed.dropDuplicates(["_key"]).join(places, "_key").drop("_key")
+     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return (shard_documents(read_texts(spark, base_dir))

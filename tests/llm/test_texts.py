@@ -296,6 +296,43 @@ def test_scores_and_exact_baseline(docs):
         assert row["score"] < 0 and (row["doc_id"] < len(ODD) or row["bits_per_byte"] < 4)
 
 
+def test_bits_after_each_context_against_a_plain_count(docs):
+    texts = [*ODD, "abc abd abc", "xbc abd", *(words(50, i) for i in range(20))]
+    rows = scoring.count_sequences(docs(texts)).toArrow()
+    keys = rows["seq"].to_numpy().view(np.uint64)
+    counts = scoring.ContextCounts(keys, [rows["a"].to_numpy(), rows["b"].to_numpy()])
+    normal = [b" ".join((t or "").encode().lower().split()) + b"\xff" for t in texts]
+    assert rows["a"].to_numpy().sum() + rows["b"].to_numpy().sum() == sum(map(len, normal))
+    for i in range(4):  # the last 1 to 4 bytes, none before the text
+        seen = Counter()
+        for t in normal:
+            for at, byte in enumerate(t):
+                for bit in range(8):
+                    seen[t[max(0, at - i - 1):at].rjust(i + 1, b"\0"), bit, byte >> 8 - bit, byte >> 7 - bit & 1] += 1
+        zeros, ones = counts.zeros_and_ones(keys, i, [0, 1])
+        for k, key in enumerate(keys.tolist()):
+            context, byte = (key >> 8).to_bytes(7)[-i - 1:], key & 255
+            for bit in range(8):
+                assert (zeros[bit, k], ones[bit, k]) == tuple(seen[context, bit, byte >> 8 - bit, v] for v in (0, 1))
+
+
+def test_rare_sequences_still_count_for_short_contexts(docs):
+    rows = scoring.count_sequences(docs([words(300, i) for i in range(30)]))
+    held = scoring.held_sequences(rows, 500)
+    n = F.sum(F.col("a") + F.col("b"))
+    assert held.filter("seq > 16777215").count() <= 500 < rows.count()
+    tail = F.col("seq").bitwiseAND(F.lit(0xFFFFFF))
+    assert sorted(held.groupBy(tail).agg(n).collect()) == sorted(rows.groupBy(tail).agg(n).collect())
+
+
+def test_model_beats_word_frequencies_on_unseen_texts(docs):
+    """Made-up words that follow each other in a fixed order, which only the model can learn."""
+    chain = words(60, 5).split()
+    frame = docs([" ".join(chain[(i * 7 + k) % 60] for k in range(200)) for i in range(60)])
+    rows = scoring.score_texts(frame, frame.filter("doc_id < 40")).filter("doc_id >= 40").collect()
+    assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
+
+
 @pytest.mark.parametrize("run", [
     simhash.near_duplicate_groups, line_rules.judge_documents, simhash.one_of_each_group,
     lambda d: shards.shard_documents(d, dimensions=["source"]), lambda d: scoring.score_texts(d, d)])

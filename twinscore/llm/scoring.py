@@ -1,23 +1,28 @@
 """Probability of texts under a byte model that mixes context predictors, beside a word-frequency baseline.
 
 The model works like a context-mixing compressor.  Every byte is predicted bit by
-bit.  Each of several predictors looks up, in a hashed table, how often the bit
-was 1 after the same preceding bytes.  The predictions are combined in the
-logistic domain by weights; which weights apply is decided by a gate, the longest
-context that was seen before and the bit's place in the byte.  A last table then
-corrects the mixed probability where it has proved too high or too low.
+bit.  Each of several predictors looks up how often the bit was 1 after the same
+preceding bytes, whose hash names the context.  The predictions are combined in
+the logistic domain by weights; which weights apply is decided by a gate: the
+longest context that was seen before, how often, and the bit's place in the byte.
+A last table then corrects the mixed probability where it has proved too high or
+too low.
 
 A text is scored as its words, A-Z in lower case, with one space between and an
 end mark, so that it can be compared with the baseline, which scores the same
 words and end by their frequency.
 
-Learning takes two steps.  Spark tasks count bits by context over all training
-texts but about TUNING_TEXTS.  These, which the tables have not seen yet, train
-weights and corrections online, in small steps of gradient descent.  Then they are
-counted as well, so that the tables hold every training text whole.
+The cost of a byte depends on itself and the few bytes before it that the longest
+context covers.  Learning therefore starts from the distinct sequences of so many
+bytes, counted by Spark over all training texts, whole.  Their number grows with
+the corpus.  The texts are split in two halves by hash, copies together.  Spark
+tasks go through the sequences and train the weights online, predicting each half
+from the counts of the other; the tasks' weights are then averaged, each by how
+much it has seen.  The corrections are learnt the same way.  The finished model
+uses the counts of both halves.
 
-Once learnt, the cost of a byte depends on itself and the few bytes before it
-that the longest context covers, so a task computes it once and remembers it.
+The counts are sent to every task, so MAX_SEQUENCES bounds them.  Beyond it, the
+rarest sequences still count, but only for the contexts of one and two bytes.
 
 The baseline needs the count of every word.  The words that make up most of the
 text are a bounded list and are looked up in each task; only the rare ones are
@@ -30,7 +35,9 @@ baseline is log10(0.5 / 0.5) = 0 per token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import pickle
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,24 +52,26 @@ from twinscore.session import shared_dir
 # Context predictors: the last 1, 2, 3 and 4 bytes, and the last 5 within the word.
 PREDICTORS = 5
 
-# Slots of a predictor's table, as a power of two.
-SLOT_BITS = 21
+# Sequences whose long contexts the model holds.
+MAX_SEQUENCES = 1 << 22
 
-# Texts that train the mixing weights; of few texts, no more than this share.
-TUNING_TEXTS = 400
-TUNING_SHARE = 0.2
+# Tasks that train the mixer side by side, and how often their weights are averaged.
+TRAINERS = 16
+ROUNDS = 2
 
 # A word with at least one in so many tokens is looked up in each task; there are no more such words than this.
 FREQUENT_WORDS = 500_000
 
-# Costs that a task remembers, as a power of two.
-MEMORY_BITS = 21
-
 # UTF-8 has no such byte.
 END = 0xFF
 
 _LIMIT = 12.0
 _STEPS = 33
+_INPUTS = 2 * PREDICTORS + 1
+
+# A context seen 1, 2 to 3, 4 to 15 or more times has a gate of its own for each bit.
+_SEEN = (2, 4, 16)
+_GATES = (PREDICTORS * (len(_SEEN) + 1) + 1) * 8
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,165 +110,221 @@ def _sequences(data: np.ndarray) -> np.ndarray:
 _KEPT = np.array([(1 << 8 * (k + 1)) - 1 for k in range(8)], np.uint64)
 
 
-def _slots(keys: np.ndarray) -> Iterator[np.ndarray]:
-    """Per predictor, the table slots of the eight bits of each byte (bits x bytes)."""
-    byte = keys & np.uint64(0xFF)
-    nodes = np.stack([np.uint64(1 << bit) | byte >> np.uint64(8 - bit) for bit in range(8)])  # bits so far after a 1
-    for i in range(PREDICTORS):
-        context = keys >> np.uint64(8) & _KEPT[i]
-        base = (context + np.uint64(i << 57)) * np.uint64(0x9E3779B97F4A7C15)
-        base ^= base >> np.uint64(31)
-        yield (((base + nodes) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def _bits(keys: np.ndarray) -> np.ndarray:
     return np.stack([(keys >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)]).astype(np.float32)
 
 
-def _add_bits(counts: np.ndarray, texts: pa.Array) -> None:
-    """Count the bits of ``texts`` in ``counts`` (order x bit x slot)."""
-    keys, n = np.unique(_sequences(_normalised(texts)[0]), return_counts=True)
-    ones = _bits(keys).ravel() > 0
-    sets = [(chosen := np.flatnonzero(ones == value), n[chosen % len(n)].astype(np.float32)) for value in (False, True)]
-    for i, slots in enumerate(_slots(keys)):
-        for value, (chosen, weight) in enumerate(sets):
-            np.add.at(counts[i, value], slots.ravel()[chosen], weight)
+def count_sequences(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Distinct byte sequences ``seq`` of all texts, and how often each occurs in both halves of the texts (``a``, ``b``)."""
+    def make():
+        seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
+        def merged():
+            keys, back = np.unique(np.concatenate([k for k, _, _ in seen]), return_inverse=True)
+            return keys, *(np.bincount(back, np.concatenate([s[i] for s in seen])).astype(np.int64) for i in (1, 2))
 
-def _no_counts() -> np.ndarray:
-    return np.zeros((PREDICTORS, 2, 1 << SLOT_BITS), np.float32)
+        def add(texts):
+            half = np.array([zlib.crc32(t.as_buffer() or b"") & 1 for t in texts.cast(pa.binary())], bool)
+            for second in (False, True):
+                keys, n = np.unique(_sequences(_normalised(texts.filter(pa.array(half == second)))[0]), return_counts=True)
+                seen.append((keys, n * (not second), n * second))
+            if len(seen) >= 32:
+                seen[:] = [merged()]
 
+        def result():
+            if seen:
+                columns = merged()
+                for k in range(0, len(columns[0]), 100_000):
+                    yield [c[k:k + 100_000].astype(np.int64) for c in columns]
+        return add, result
+    return (summarise_texts(docs, make, "seq long, a long, b long", text_col).groupBy("seq")
+            .agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
 
-def count_contexts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often each bit came after each context (order x bit x slot), over all texts."""
-    def make():
-        counts = _no_counts()
 
-        def result():
-            flat = counts.transpose(0, 2, 1).reshape(-1, 2)
-            held = np.flatnonzero(flat.any(axis=1))
-            for k in range(0, len(held), 100_000):
-                some = held[k:k + 100_000]
-                yield some, flat[some, 0].astype(np.int64), flat[some, 1].astype(np.int64)
-        return lambda texts: _add_bits(counts, texts), result
-
-    rows = (summarise_texts(docs, make, "slot int, zeros long, ones long", text_col).groupBy("slot")
-            .agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")))
-    total = _no_counts()
-    for batch in rows.toArrow().to_batches():  # one row per slot at most
-        order, slot = np.divmod(batch["slot"].to_numpy(), 1 << SLOT_BITS)
-        total[order, 0, slot], total[order, 1, slot] = batch["zeros"].to_numpy(), batch["ones"].to_numpy()
-    return total
-
-
-def predictions(counts: np.ndarray) -> np.ndarray:
-    """Per order and slot: the logistic prediction of a 1 and how sure it is (0: never seen), as float16."""
-    zeros, ones = counts[:, 0], counts[:, 1]
-    return np.stack([np.log(ones + np.float32(0.05)) - np.log(zeros + np.float32(0.05)), np.log1p(zeros + ones)]).astype(np.float16)
-
-
-def _inputs(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Predictor inputs (bits x inputs) and the gate of every bit, eight rows of bits one after another."""
-    columns, seen = [], np.zeros(8 * len(keys), np.int64)
-    for i, slots in enumerate(_slots(keys)):
-        slots = slots.ravel()
-        p, sure = table[0, i][slots].astype(np.float32), table[1, i][slots].astype(np.float32)
-        columns += [p, p * np.minimum(sure, 6) / 6]
-        seen = np.where(sure > 0, i + 1, seen)
-    columns.append(np.full(len(seen), 0.3, np.float32))
-    return np.stack(columns, axis=1), seen * 8 + np.repeat(np.arange(8), len(keys))
+def held_sequences(sequences: DataFrame, most: int = MAX_SEQUENCES) -> DataFrame:
+    """The ``most`` frequent sequences at most; the others are added up by their last three bytes."""
+    n = F.col("a") + F.col("b")
+    sizes = sequences.groupBy(n.alias("n")).agg(F.count("*").alias("rows")).toArrow().sort_by([("n", "descending")])
+    fit = np.cumsum(sizes["rows"].to_numpy()) <= most
+    least = int(sizes["n"].to_numpy()[fit].min()) if fit.any() else np.iinfo(np.int64).max
+    short = F.col("seq").bitwiseAND(F.lit(0xFFFFFF))
+    return (sequences.groupBy(F.when(n >= least, F.col("seq")).otherwise(short).alias("seq"))
+            .agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
+
+
+class ContextCounts:
+    """How often each byte followed each context, per predictor, in both halves of the texts.
+
+    Entries are a hash of the context and then the byte, in order, with running
+    counts: bytes that begin with the same bits are neighbours.
+    """
+
+    def __init__(self, keys: np.ndarray, halves: Sequence[np.ndarray]):
+        self.entries, self.sums = [], []
+        for i in range(PREDICTORS):
+            entries, back = np.unique(self._contexts(keys, i) | keys & np.uint64(0xFF), return_inverse=True)
+            self.entries.append(entries)
+            self.sums.append(np.stack([np.cumsum(np.append(0, np.bincount(back, n, len(entries)))) for n in halves]))
+
+    @staticmethod
+    def _contexts(keys: np.ndarray, i: int) -> np.ndarray:
+        return (keys >> np.uint64(8) & _KEPT[i]) * np.uint64(0x9E3779B97F4A7C15) << np.uint64(8)
+
+    def zeros_and_ones(self, keys: np.ndarray, i: int, halves: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """For the eight bits of each byte: how often predictor ``i`` saw a 0 and a 1 (bits x bytes)."""
+        entries, sums = self.entries[i], self.sums[i][list(halves)].sum(axis=0)
+        start = self._contexts(keys, i)
+        low = sums[np.searchsorted(entries, start)]
+        high = sums[np.searchsorted(entries, start | np.uint64(0xFF), "right")]
+        zeros, ones = np.empty((2, 8, len(keys)), np.float32)
+        for bit in range(8):
+            half = np.uint64(0x80 >> bit)
+            middle = sums[np.searchsorted(entries, start | half)]
+            zeros[bit], ones[bit] = middle - low, high - middle
+            one = keys & half > 0
+            low, high = np.where(one, middle, low), np.where(one, high, middle)
+            start = start | keys & half
+        return zeros, ones
 
 
 @dataclass
 class ByteModel:
-    """Context tables, mixing weights per gate, and the correction table (gate x step of the prediction)."""
-    table: np.ndarray
+    """Context counts, mixing weights per gate, and the correction table (gate x step of the prediction)."""
+    counts: ContextCounts
     weights: np.ndarray
     corrections: np.ndarray
 
+    def inputs(self, keys: np.ndarray, halves: Sequence[int] = (0, 1)) -> tuple[np.ndarray, np.ndarray]:
+        """Predictor inputs and the gate of every bit, eight rows of bits one after another."""
+        columns, seen = [], np.zeros(8 * len(keys), np.int64)
+        for i in range(PREDICTORS):
+            zeros, ones = (x.ravel() for x in self.counts.zeros_and_ones(keys, i, halves))
+            p, n = np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))), zeros + ones
+            columns += [p, p * np.minimum(np.log1p(n), 6) / 6]
+            seen = np.where(n > 0, i * (len(_SEEN) + 1) + 1 + np.digitize(n, _SEEN), seen)
+        columns.append(np.full(len(seen), 0.3, np.float32))
+        return np.stack(columns, axis=1), seen * 8 + np.repeat(np.arange(8), len(keys))
+
     def mixed(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
         return np.clip((inputs * self.weights[gates]).sum(axis=1), -_LIMIT + 0.01, _LIMIT - 0.01)
 
-    def refined(self, x: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Corrected prediction between two neighbouring steps, with the lower step and the share of the upper."""
+    @staticmethod
+    def step(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lower of the two steps around a prediction, and the share of the upper."""
         at = (x + _LIMIT) * (_STEPS - 1) / (2 * _LIMIT)
         low = at.astype(np.int64)
-        share = at - low
-        fixed = self.corrections[gates, low] * (1 - share) + self.corrections[gates, low + 1] * share
-        return (x + fixed) / 2, low, share
+        return low, at - low
 
     def costs(self, keys: np.ndarray) -> np.ndarray:
         """Bits that each byte costs after its context."""
         total = np.empty(len(keys), np.float64)
         for k in range(0, len(keys), 1 << 14):
             some = keys[k:k + (1 << 14)]
-            inputs, gates = _inputs(some, self.table)
-            x = self.refined(self.mixed(inputs, gates), gates)[0]
+            inputs, gates = self.inputs(some)
+            x = self.mixed(inputs, gates)
+            low, share = self.step(x)
+            x = (x + self.corrections[gates, low] * (1 - share) + self.corrections[gates, low + 1] * share) / 2
             wrong = np.where(_bits(some).ravel() > 0, -x, x)
             total[k:k + len(some)] = np.logaddexp(0, wrong.astype(np.float64)).reshape(8, -1).sum(axis=0) / np.log(2)
         return total
 
 
-def train_mixer(table: np.ndarray, texts: Sequence[str], rate: float = 0.003, step: int = 256) -> ByteModel:
-    """Mixing weights and corrections, learnt online over ``texts`` in their order."""
-    gates = (PREDICTORS + 1) * 8
-    model = ByteModel(table, np.full((gates, 2 * PREDICTORS + 1), 1 / PREDICTORS / 2, np.float32),
-                      np.tile(np.linspace(-_LIMIT, _LIMIT, _STEPS, dtype=np.float32), (gates, 1)))
-    if not texts:
-        return model
-    keys = _sequences(_normalised(pa.array(texts))[0])
-    for k in range(0, len(keys), step):
-        some = keys[k:k + step]
-        inputs, gate = _inputs(some, table)
-        ones = _bits(some).ravel()
-        x = model.mixed(inputs, gate)
-        error = ones - 1 / (1 + np.exp(-x))
-        used = np.bincount(gate, minlength=gates)[gate]
-        pace = rate / (1 + k / len(keys) * 9)
-        np.add.at(model.weights, gate, (pace * error / np.sqrt(used))[:, None] * inputs)
-        y, low, share = model.refined(x, gate)
-        error = ones - 1 / (1 + np.exp(-y))
-        np.add.at(model.corrections, (gate, low), 0.05 * error * (1 - share))
-        np.add.at(model.corrections, (gate, low + 1), 0.05 * error * share)
-    return model
-
-
-def fit_byte_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ByteModel:
-    """Learn from all texts of ``docs``; about TUNING_TEXTS of them, chosen by hash, train the mixer first."""
-    texts = docs.select(F.xxhash64(F.lit("tuning"), id_col, text_col).alias("h"), F.col(text_col).alias("t")).filter("t is not null")
-    n = texts.count()
-    if not n:
-        gates = (PREDICTORS + 1) * 8
-        return ByteModel(predictions(_no_counts()), np.zeros((gates, 2 * PREDICTORS + 1), np.float32),
-                         np.zeros((gates, _STEPS), np.float32))
-    steps = 1_000_000_000
-    chosen = F.pmod("h", F.lit(steps)) < int(steps * min(TUNING_SHARE, TUNING_TEXTS / n))
-    counts = count_contexts(texts.filter(~chosen), "t")
-    tuning = [r["t"] for r in texts.filter(chosen).dropDuplicates(["h"]).orderBy("h").collect()]
-    model = train_mixer(predictions(counts), tuning)
-    for text in tuning:
-        _add_bits(counts, pa.array([text]))
-    model.table = predictions(counts)
-    return model
+def _lessons(model: ByteModel, keys: np.ndarray, halves: Sequence[np.ndarray], size: int = 1 << 12) -> Iterator[tuple]:
+    """Inputs, gates, bits and occurrences of the sequences, each half of the texts seen from the other half's counts."""
+    for k in range(0, len(keys), size):
+        for half, n in enumerate(halves):
+            some = np.flatnonzero(n[k:k + size]) + k
+            if len(some):
+                weight = np.tile(n[some].astype(np.float64), 8)
+                yield *model.inputs(keys[some], [1 - half]), _bits(keys[some]).ravel(), weight
+
+
+def train_weights(model: ByteModel, keys: np.ndarray, halves: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Weights learnt online, one Newton step per batch, and the curvature seen on the way (how sure they are)."""
+    learner = ByteModel(model.counts, model.weights.copy(), model.corrections)
+    curvature = np.tile(np.eye(_INPUTS), (_GATES, 1, 1))
+    for inputs, gates, ones, n in _lessons(model, keys, halves):
+        p = 1 / (1 + np.exp(-learner.mixed(inputs, gates)))
+        order = np.argsort(gates, kind="stable")
+        present, starts = np.unique(gates[order], return_index=True)
+        for gate, rows in zip(present, np.split(order, starts[1:])):
+            x = inputs[rows].astype(np.float64)
+            curvature[gate] += (x * (n[rows] * np.maximum(p[rows] * (1 - p[rows]), 1e-3))[:, None]).T @ x
+            learner.weights[gate] += np.linalg.solve(curvature[gate], x.T @ (n[rows] * (ones[rows] - p[rows])))
+    return learner.weights, curvature
+
+
+def count_outcomes(model: ByteModel, keys: np.ndarray, halves: Sequence[np.ndarray]) -> np.ndarray:
+    """Per gate and step of the mixed prediction: how many bits there were, and how many were 1."""
+    total = np.zeros((2, _GATES * _STEPS))
+    for inputs, gates, ones, n in _lessons(model, keys, halves):
+        low, share = model.step(model.mixed(inputs, gates))
+        for at, part in ((low, 1 - share), (low + 1, share)):
+            for i, weight in enumerate((n * part, n * part * ones)):
+                total[i] += np.bincount(gates * _STEPS + at, weight, _GATES * _STEPS)
+    return total.reshape(2, _GATES, _STEPS)
+
+
+def _by_task(sequences: DataFrame, model: ByteModel, learn: Callable[..., Sequence[np.ndarray]]) -> list[list[np.ndarray]]:
+    """What ``learn`` returns for each of TRAINERS parts of the sequences: arrays of fixed size."""
+    shared = sequences.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*([x.to_numpy() for x in b.columns] for b in batches if b.num_rows))]
+        if columns:
+            result = learn(shared.value, columns[0].view(np.uint64), columns[1:])
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(result)], pa.binary())], names=["learnt"])
+
+    parts = (sequences.select("seq", "a", "b").repartition(TRAINERS, "seq").sortWithinPartitions(F.xxhash64("seq"))
+             .mapInArrow(run, "learnt binary").collect())
+    return [pickle.loads(r["learnt"]) for r in parts]
+
+
+def fit_byte_model(sequences: DataFrame) -> tuple[ByteModel, tuple[np.ndarray, np.ndarray]]:
+    """Learn from all counted sequences (``seq``, ``a``, ``b``); also the sequences held, in order, and their costs."""
+    held_rows = held_sequences(sequences)
+    held = held_rows.toArrow()
+    steps = np.linspace(-_LIMIT, _LIMIT, _STEPS)
+    model = ByteModel(ContextCounts(held["seq"].to_numpy().view(np.uint64), [held[c].to_numpy() for c in "ab"]),
+                      np.full((_GATES, _INPUTS), 1 / PREDICTORS / 2), np.tile(steps, (_GATES, 1)))
+    if not held.num_rows:
+        model.weights[:], model.corrections[:] = 0, 0
+        return model, (np.empty(0, np.uint64), np.empty(0, np.float32))
+    for _ in range(ROUNDS):
+        learnt = _by_task(sequences, model, train_weights)
+        model.weights = np.linalg.solve(sum(c for _, c in learnt), sum(c @ w[..., None] for w, c in learnt))[..., 0]
+    bits, ones = sum(_by_task(sequences, model, count_outcomes))
+    expected = 1 / (1 + np.exp(-steps))
+    p = (ones + 20 * expected) / (bits + 20)
+    model.corrections = np.log(p / (1 - p))
+    parts = _by_task(held_rows, model, lambda m, keys, _: (keys, m.costs(keys).astype(np.float32)))
+    keys, costs = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(keys)
+    return model, (keys[order], costs[order])
 
 
 class CostMemory:
-    """Costs of byte sequences, computed by the model when first met and kept in a hashed table."""
+    """Costs of byte sequences, looked up or computed by the model when first met and kept in a hashed table."""
 
-    def __init__(self, model: ByteModel):
-        self.model = model
-        self.keys = np.full(1 << MEMORY_BITS, -1, np.int64).view(np.uint64)
-        self.costs = np.zeros(1 << MEMORY_BITS, np.float32)
+    def __init__(self, model: ByteModel, known: tuple[np.ndarray, np.ndarray]):
+        self.model, self.known = model, known
+        self.bits = min(23, max(21, len(known[0]).bit_length() + 1))
+        self.keys = np.full(1 << self.bits, -1, np.int64).view(np.uint64)
+        self.costs = np.zeros(1 << self.bits, np.float32)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         def place(k):
-            return (k * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
+            return (k * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
         at = place(keys)
         out = self.costs[at].astype(np.float64)
         new = np.flatnonzero(self.keys[at] != keys)
         if len(new):
             distinct, back = np.unique(keys[new], return_inverse=True)
-            costs = self.model.costs(distinct).astype(np.float32)
+            known, costs = self.known
+            near = np.searchsorted(known, distinct)
+            found = np.append(known, 0)[near] == distinct
+            costs = np.append(costs, np.float32(0))[near]
+            costs[~found] = self.model.costs(distinct[~found])
             self.keys[place(distinct)] = distinct
             self.costs[place(distinct)] = costs
             out[new] = costs[back]
@@ -303,19 +368,20 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: Sequence[str] = ("do
     folder = shared_dir(spark, "text-scores")
     count_words(training, text_col).write.parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
+    count_sequences(training, text_col).write.parquet(f"{folder}/sequences")
+    model, costs = fit_byte_model(spark.read.parquet(f"{folder}/sequences"))
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = training.count()
     total, distinct = words + ends, distinct + (ends > 0)
     spread = total + 0.5 * (distinct + 1)
     least = total // FREQUENT_WORDS + 1
     frequent = counts.filter(F.col("n") >= least).toArrow().sort_by("word")
-    shared = spark.sparkContext.broadcast((fit_byte_model(training, text_col=text_col), frequent["word"].to_numpy(),
-                                           frequent["n"].to_numpy()))
+    shared = spark.sparkContext.broadcast((model, costs, frequent["word"].to_numpy(), frequent["n"].to_numpy()))
 
     def make():
-        model, known, n = shared.value
+        model, costs, known, n = shared.value
         known, n = np.append(known, np.iinfo(np.int64).max), np.append(n, 0)
-        cost = CostMemory(model)
+        cost = CostMemory(model, costs)
 
         def apply(texts):
             codes, distinct_words, starts = words_of(texts)

@@ -216,6 +216,14 @@ def test_written_shards_let_a_filter_skip_files(docs, spark, tmp_path):
 
 # ---- learnt models
 
+def test_pieces_come_from_all_over_a_text(docs):
+    long = words(3_000, 3)
+    rows = docs([long[:4_000], long, None]).orderBy("doc_id").select(quality.spread_pieces("text")).collect()
+    short, cut, none = (r[0] for r in rows)
+    assert short == long[:4_000] and none is None and len(cut) == 4_000
+    assert cut[:500] == long[:500] and cut[-500:] == long[-500:] and cut[500:1_000] in long[500:len(long) // 4]
+
+
 def test_quality_of_held_out_texts(docs, spark):
     texts = [words(80, i) if i % 3 else " ".join(w + "!!" for w in words(80, i).upper().split()) for i in range(240)]
     frame = docs(texts)

@@ -8,7 +8,7 @@ the raw bytes (text that repeats itself shrinks with any dictionary) go through
 a logistic curve fitted on labelled texts that the dictionaries have not seen.
 
 The model learns from a bounded sample: at most ``per_class`` labelled rows of
-each class, and ``PIECE_CHARS`` characters of each.  Scoring covers every text
+each class, and ``PIECES`` pieces of ``PIECE_CHARS`` characters from all over each.  Scoring covers every text
 whole.  Null and empty texts get the prior share of good texts.  With one class
 only, or no labels, every text gets the same score (the share of good texts
 learnt, else 0.5).
@@ -22,13 +22,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinscore.llm.texts import fold, map_texts, read_texts
 
 PER_CLASS = 3_000
-PIECE_CHARS = 4_000
+PIECES = 8
+PIECE_CHARS = 500
 DICTIONARY_BYTES = 112_640
 CHUNK_BYTES = 512
 LEVEL = 3
@@ -89,6 +90,14 @@ def _dictionary(samples: list[bytes]) -> bytes:
         return b"\n".join(samples)[:DICTIONARY_BYTES]
 
 
+def spread_pieces(text_col: str, pieces: int = PIECES, piece_chars: int = PIECE_CHARS) -> Column:
+    """A text whole if it is short, else equally spaced pieces from its beginning to its end, joined."""
+    text, size = F.col(text_col), F.length(text_col)
+    starts = [((size - piece_chars) * i / (pieces - 1)).cast("int") + 1 for i in range(pieces)]
+    return (F.when(size <= pieces * piece_chars, text)
+            .otherwise(F.concat(*[F.substring(text, start, F.lit(piece_chars)) for start in starts])))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
     """Learn from documents and their labels (doc_id, quality 0 or 1); keep held-out rows out of ``labels``.
 
@@ -105,7 +114,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
         part = (labels.filter(F.col("quality") == q).select("doc_id", F.col("quality").alias("_q")).distinct()
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
         picked = part if picked is None else picked.unionByName(part)
-    rows = (docs.select("doc_id", F.substring("text", 1, PIECE_CHARS).alias("piece"))
+    rows = (docs.select("doc_id", spread_pieces("text").alias("piece"))
             .join(F.broadcast(picked), "doc_id")  # two times per_class ids at most
             .filter("piece <> ''").orderBy(F.xxhash64("doc_id"), "piece").limit(2 * per_class).collect())
     learn = {q: [r["piece"].encode() for i, r in enumerate(rows) if r["_q"] == q and i % 3] for q in (0, 1)}

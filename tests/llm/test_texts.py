@@ -308,7 +308,7 @@ def test_bits_after_each_context_against_a_plain_count(docs):
     texts = [*ODD, "abc abd abc", "xbc abd", *(words(50, i) for i in range(20))]
     rows = scoring.count_sequences(docs(texts)).toArrow()
     keys = rows["seq"].to_numpy().view(np.uint64)
-    counts = scoring.ContextCounts(keys, [rows["a"].to_numpy(), rows["b"].to_numpy()])
+    counts = scoring.ContextCounts(keys, [rows["a"].to_numpy() + rows["b"].to_numpy()])
     normal = [b" ".join((t or "").encode().lower().split()) + b"\xff" for t in texts]
     assert rows["a"].to_numpy().sum() + rows["b"].to_numpy().sum() == sum(map(len, normal))
     for i in range(4):  # the last 1 to 4 bytes, none before the text
@@ -317,7 +317,7 @@ def test_bits_after_each_context_against_a_plain_count(docs):
             for at, byte in enumerate(t):
                 for bit in range(8):
                     seen[t[max(0, at - i - 1):at].rjust(i + 1, b"\0"), bit, byte >> 8 - bit, byte >> 7 - bit & 1] += 1
-        zeros, ones = counts.zeros_and_ones(keys, i, [0, 1])
+        zeros, ones = counts.zeros_and_ones(keys, i)
         for k, key in enumerate(keys.tolist()):
             context, byte = (key >> 8).to_bytes(7)[-i - 1:], key & 255
             for bit in range(8):

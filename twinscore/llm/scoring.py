@@ -55,6 +55,9 @@ PREDICTORS = 5
 # Sequences whose long contexts the model holds.
 MAX_SEQUENCES = 1 << 22
 
+# Counts that a task gathers before it adds them up.
+MERGE_ROWS = 500_000
+
 # Tasks that train the mixer side by side, and how often their weights are averaged.
 TRAINERS = 16
 ROUNDS = 2
@@ -117,25 +120,27 @@ def _bits(keys: np.ndarray) -> np.ndarray:
 def count_sequences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Distinct byte sequences ``seq`` of all texts, and how often each occurs in both halves of the texts (``a``, ``b``)."""
     def make():
-        seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        seen = [(np.empty(0, np.uint64), np.empty(0, np.int64))]  # sequences with their half as the last bit
 
         def merged():
-            keys, back = np.unique(np.concatenate([k for k, _, _ in seen]), return_inverse=True)
-            return keys, *(np.bincount(back, np.concatenate([s[i] for s in seen])).astype(np.int64) for i in (1, 2))
+            codes, back = np.unique(np.concatenate([k for k, _ in seen]), return_inverse=True)
+            return codes, np.bincount(back, np.concatenate([n for _, n in seen])).astype(np.int64)
 
         def add(texts):
-            half = np.array([zlib.crc32(t.as_buffer() or b"") & 1 for t in texts.cast(pa.binary())], bool)
-            for second in (False, True):
-                keys, n = np.unique(_sequences(_normalised(texts.filter(pa.array(half == second)))[0]), return_counts=True)
-                seen.append((keys, n * (not second), n * second))
-            if len(seen) >= 32:
+            half = np.array([zlib.crc32(t.as_buffer() or b"") & 1 for t in texts.cast(pa.binary())], np.uint64)
+            data, starts = _normalised(texts)
+            seen.append(np.unique(_sequences(data) << np.uint64(1) | np.repeat(half, np.diff(starts)), return_counts=True))
+            if sum(len(k) for k, _ in seen[1:]) > MERGE_ROWS:
                 seen[:] = [merged()]
 
         def result():
-            if seen:
-                columns = merged()
-                for k in range(0, len(columns[0]), 100_000):
-                    yield [c[k:k + 100_000].astype(np.int64) for c in columns]
+            codes, n = merged()
+            keys, first = np.unique(codes >> np.uint64(1), return_index=True)
+            if len(keys):
+                second = codes & np.uint64(1) > 0
+                columns = keys.astype(np.int64), np.add.reduceat(n * ~second, first), np.add.reduceat(n * second, first)
+                for k in range(0, len(keys), 100_000):
+                    yield [c[k:k + 100_000] for c in columns]
         return add, result
     return (summarise_texts(docs, make, "seq long, a long, b long", text_col).groupBy("seq")
             .agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
@@ -153,26 +158,26 @@ def held_sequences(sequences: DataFrame, most: int = MAX_SEQUENCES) -> DataFrame
 
 
 class ContextCounts:
-    """How often each byte followed each context, per predictor, in both halves of the texts.
+    """How often each byte followed each context, per predictor, in each part of the texts.
 
     Entries are a hash of the context and then the byte, in order, with running
     counts: bytes that begin with the same bits are neighbours.
     """
 
-    def __init__(self, keys: np.ndarray, halves: Sequence[np.ndarray]):
+    def __init__(self, keys: np.ndarray, parts: Sequence[np.ndarray]):
         self.entries, self.sums = [], []
         for i in range(PREDICTORS):
             entries, back = np.unique(self._contexts(keys, i) | keys & np.uint64(0xFF), return_inverse=True)
             self.entries.append(entries)
-            self.sums.append(np.stack([np.cumsum(np.append(0, np.bincount(back, n, len(entries)))) for n in halves]))
+            self.sums.append(np.stack([np.cumsum(np.append(0, np.bincount(back, n, len(entries)))) for n in parts]))
 
     @staticmethod
     def _contexts(keys: np.ndarray, i: int) -> np.ndarray:
         return (keys >> np.uint64(8) & _KEPT[i]) * np.uint64(0x9E3779B97F4A7C15) << np.uint64(8)
 
-    def zeros_and_ones(self, keys: np.ndarray, i: int, halves: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    def zeros_and_ones(self, keys: np.ndarray, i: int, part: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """For the eight bits of each byte: how often predictor ``i`` saw a 0 and a 1 (bits x bytes)."""
-        entries, sums = self.entries[i], self.sums[i][list(halves)].sum(axis=0)
+        entries, sums = self.entries[i], self.sums[i][part]
         start = self._contexts(keys, i)
         low = sums[np.searchsorted(entries, start)]
         high = sums[np.searchsorted(entries, start | np.uint64(0xFF), "right")]
@@ -194,11 +199,11 @@ class ByteModel:
     weights: np.ndarray
     corrections: np.ndarray
 
-    def inputs(self, keys: np.ndarray, halves: Sequence[int] = (0, 1)) -> tuple[np.ndarray, np.ndarray]:
+    def inputs(self, keys: np.ndarray, part: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Predictor inputs and the gate of every bit, eight rows of bits one after another."""
         columns, seen = [], np.zeros(8 * len(keys), np.int64)
         for i in range(PREDICTORS):
-            zeros, ones = (x.ravel() for x in self.counts.zeros_and_ones(keys, i, halves))
+            zeros, ones = (x.ravel() for x in self.counts.zeros_and_ones(keys, i, part))
             p, n = np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))), zeros + ones
             columns += [p, p * np.minimum(np.log1p(n), 6) / 6]
             seen = np.where(n > 0, i * (len(_SEEN) + 1) + 1 + np.digitize(n, _SEEN), seen)
@@ -236,7 +241,7 @@ def _lessons(model: ByteModel, keys: np.ndarray, halves: Sequence[np.ndarray], s
             some = np.flatnonzero(n[k:k + size]) + k
             if len(some):
                 weight = np.tile(n[some].astype(np.float64), 8)
-                yield *model.inputs(keys[some], [1 - half]), _bits(keys[some]).ravel(), weight
+                yield *model.inputs(keys[some], 1 - half), _bits(keys[some]).ravel(), weight
 
 
 def train_weights(model: ByteModel, keys: np.ndarray, halves: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -277,6 +282,7 @@ def _by_task(sequences: DataFrame, model: ByteModel, learn: Callable[..., Sequen
 
     parts = (sequences.select("seq", "a", "b").repartition(TRAINERS, "seq").sortWithinPartitions(F.xxhash64("seq"))
              .mapInArrow(run, "learnt binary").collect())
+    shared.destroy()
     return [pickle.loads(r["learnt"]) for r in parts]
 
 
@@ -285,7 +291,8 @@ def fit_byte_model(sequences: DataFrame) -> tuple[ByteModel, tuple[np.ndarray, n
     held_rows = held_sequences(sequences)
     held = held_rows.toArrow()
     steps = np.linspace(-_LIMIT, _LIMIT, _STEPS)
-    model = ByteModel(ContextCounts(held["seq"].to_numpy().view(np.uint64), [held[c].to_numpy() for c in "ab"]),
+    keys, a, b = held["seq"].to_numpy().view(np.uint64), held["a"].to_numpy(), held["b"].to_numpy()
+    model = ByteModel(ContextCounts(keys, [a, b]),
                       np.full((_GATES, _INPUTS), 1 / PREDICTORS / 2), np.tile(steps, (_GATES, 1)))
     if not held.num_rows:
         model.weights[:], model.corrections[:] = 0, 0
@@ -296,7 +303,7 @@ def fit_byte_model(sequences: DataFrame) -> tuple[ByteModel, tuple[np.ndarray, n
     bits, ones = sum(_by_task(sequences, model, count_outcomes))
     expected = 1 / (1 + np.exp(-steps))
     p = (ones + 20 * expected) / (bits + 20)
-    model.corrections = np.log(p / (1 - p))
+    model = ByteModel(ContextCounts(keys, [a + b]), model.weights, np.log(p / (1 - p)))
     parts = _by_task(held_rows, model, lambda m, keys, _: (keys, m.costs(keys).astype(np.float32)))
     keys, costs = (np.concatenate(c) for c in zip(*parts))
     order = np.argsort(keys)

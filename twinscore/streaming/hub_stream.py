stream_hourly_distribution: as many state partitions as its keys need

Symptom: every micro-batch opened, committed and published one state partition per shuffle partition of the session, to update about a hundred counts.
Evidence: over 1.2 million events in 12 micro-batches, this took 144 tasks and 40.9 s of task time (8.3 s CPU), against 9.1 s for reading and counting the events.
Fix: the number of state partitions follows the number of keys (segments x hours), up to the session's shuffle partitions. Queries resumed from an older checkpoint keep the number they began with.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1117 -> 484 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3685 -> 1359 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.06 -> 21.06 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1094 -> 426 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -15,11 +15,14 @@ and no input file is processed twice.
   late row simply updates its own hour's counts in the state store.  Each
   micro-batch publishes the complete, small aggregate under the result's name, so
   readers always find a whole result, and a batch replayed after a failure gives
-  the same one again.
+  the same one again.  State partitions follow the number of keys, as every
+  micro-batch has to open, commit and publish each of them, however few rows it holds.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from twinscore.functions import columns as C
 from twinscore.operators.hub import build_alert_hub
 from twinscore.operators.overlap import hourly_distribution
+from twinscore.operators.small import MAX_BROADCAST_ROWS
 from twinscore.sources.schemas import SCORED_EVENTS
 from twinscore.sources.sinks import publish_table
 
@@ -34,6 +38,11 @@ from twinscore.sources.sinks import publish_table
 LIVE_HOURS = "live_hourly_distribution"
 LIVE_PARITY = "live_parity_by_segment"
 
+# Keys of a running summary that share a state partition; updating them takes less than opening it.
+KEYS_PER_PARTITION = 1000
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def events_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Scored events arriving as parquet files in ``landing_dir`` (declared schema, oldest first)."""
@@ -78,12 +87,31 @@ def parity_by_segment_exact(hub_rows: DataFrame) -> DataFrame:
                           C.pct(F.col("exact_match_count"), F.col("comparable_rows")))
 
 
+def _state_partitions(thresholds: DataFrame, keys_per_segment: int) -> int:
+    """Partitions for a running summary's keys, at most the session's number of shuffle partitions."""
+    most = int(thresholds.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    segments = thresholds.count() + 1  # OTHER has no thresholds
+    if segments > MAX_BROADCAST_ROWS:  # then the events are shuffled too, to join their thresholds
+        return most
+    return min(most, math.ceil(segments * keys_per_segment / KEYS_PER_PARTITION))
+
+
 def _start_complete(result: DataFrame, name: str, output_path: str, checkpoint_path: str,
-                    available_now: bool, interval: str | None) -> StreamingQuery:
+                    available_now: bool, interval: str | None, partitions: int | None = None) -> StreamingQuery:
+    """Start publishing ``result``, its state in ``partitions`` (default: the session's shuffle partitions).
+
+    A restarted query keeps the number of partitions that its checkpoint has.
+    """
     writer = (result.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(_publish_each_batch(name, output_path)))
-    return _trigger(writer, available_now, interval).start()
+    conf = result.sparkSession.conf
+    of_session = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, partitions or of_session)
+    try:  # the query runs with a copy of the settings at its start
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, of_session)
 
 
 def start_hourly_distribution_stream(events: DataFrame, thresholds: DataFrame, output_path: str,
@@ -91,7 +119,8 @@ def start_hourly_distribution_stream(events: DataFrame, thresholds: DataFrame, o
                                      interval: str | None = None) -> StreamingQuery:
     """Keep segment x local-hour overlap counts current in the view LIVE_HOURS, stored under ``output_path``."""
     result = hourly_distribution(build_alert_hub(events, thresholds))
-    return _start_complete(result, LIVE_HOURS, output_path, checkpoint_path, available_now, interval)
+    return _start_complete(result, LIVE_HOURS, output_path, checkpoint_path, available_now, interval,
+                           _state_partitions(thresholds, keys_per_segment=25))
 
 
 def start_parity_by_segment_stream(events: DataFrame, thresholds: DataFrame, output_path: str,

@@ -20,6 +20,7 @@ def _events(spark, rows):
 
 @pytest.mark.parametrize("start, view, summary", [
     (S.start_hourly_distribution_stream, S.LIVE_HOURS, hourly_distribution),
+    (S.start_parity_by_segment_stream, S.LIVE_PARITY, S.parity_by_segment_exact),
 ])
 def test_summary_of_few_keys_has_one_state_partition(spark, tmp_path, start, view, summary):
     thresholds = spark.createDataFrame([("RETAIL", 900, 900), ("DEFAULT", 950, 950)],

stream_parity_by_segment: as many state partitions as it has segments to hold

Symptom: every micro-batch opened, committed and published one state partition per shuffle partition of the session, to update a handful of rows.
Evidence: over 1.2 million events in 12 micro-batches, this took 144 tasks and 27.9 s of task time (5.7 s CPU), against 4.4 s for reading and comparing the events.
Fix: the number of state partitions follows the number of segments, as it does for the hourly counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 440 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2947 -> 1141 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.03 -> 20.03 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 901 -> 390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -97,8 +97,8 @@ def _state_partitions(thresholds: DataFrame, keys_per_segment: int) -> int:
 
 
 def _start_complete(result: DataFrame, name: str, output_path: str, checkpoint_path: str,
-                    available_now: bool, interval: str | None, partitions: int | None = None) -> StreamingQuery:
-    """Start publishing ``result``, its state in ``partitions`` (default: the session's shuffle partitions).
+                    available_now: bool, interval: str | None, partitions: int) -> StreamingQuery:
+    """Start publishing ``result``, with its state in that many partitions.
 
     A restarted query keeps the number of partitions that its checkpoint has.
     """
@@ -107,7 +107,7 @@ def _start_complete(result: DataFrame, name: str, output_path: str, checkpoint_p
               .foreachBatch(_publish_each_batch(name, output_path)))
     conf = result.sparkSession.conf
     of_session = conf.get(SHUFFLE_PARTITIONS)
-    conf.set(SHUFFLE_PARTITIONS, partitions or of_session)
+    conf.set(SHUFFLE_PARTITIONS, partitions)
     try:  # the query runs with a copy of the settings at its start
         return _trigger(writer, available_now, interval).start()
     finally:
@@ -128,4 +128,5 @@ def start_parity_by_segment_stream(events: DataFrame, thresholds: DataFrame, out
                                    interval: str | None = None) -> StreamingQuery:
     """Keep per-segment exact raw-score agreement current in the view LIVE_PARITY, stored under ``output_path``."""
     result = parity_by_segment_exact(build_alert_hub(events, thresholds))
-    return _start_complete(result, LIVE_PARITY, output_path, checkpoint_path, available_now, interval)
+    return _start_complete(result, LIVE_PARITY, output_path, checkpoint_path, available_now, interval,
+                           _state_partitions(thresholds, keys_per_segment=1))
